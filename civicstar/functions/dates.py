@@ -15,7 +15,7 @@ def parse_day_first_date(c: Column, name: str = "date", strict: bool = True) ->
     NULL stays NULL.  Other text that is not a real calendar date (such as
     '31/02/2020' or '2019-03-05') raises an error when ``strict``, else NULL.
     """
-    parsed = F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, F.lit("d/M/yyyy")))
+    parsed = F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, "d/M/yyyy"))
     if not strict:
         return parsed
     return F.when(

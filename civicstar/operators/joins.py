@@ -53,14 +53,16 @@ def _tag(df: DataFrame, hot: DataFrame, keys: Sequence[str], replicate: bool) ->
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"__hot_{k}"]) for k in keys])
     tagged = df.join(F.broadcast(renamed), cond, "left").drop(*[f"__hot_{k}" for k in keys])
     splits = F.col(_SPLITS)
+    zero = F.lit(0).cast("long")
     if replicate:
         salt = F.explode(
-            F.when(splits.isNotNull(), F.sequence(F.lit(0), splits - F.lit(1))).otherwise(F.array(F.lit(0)))
+            F.when(splits.isNotNull(), F.sequence(zero, (splits - F.lit(1)).cast("long")))
+            .otherwise(F.array(zero))
         )
     else:
         row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        salt = F.when(splits.isNotNull(), F.pmod(row_hash, splits.cast("long"))).otherwise(F.lit(0))
-    return tagged.withColumn(_SALT, salt.cast("long")).drop(_SPLITS)
+        salt = F.when(splits.isNotNull(), F.pmod(row_hash, splits.cast("long"))).otherwise(zero)
+    return tagged.withColumn(_SALT, salt).drop(_SPLITS)
 
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",

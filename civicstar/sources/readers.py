@@ -34,7 +34,7 @@ def from_file(df: DataFrame, file_name: str) -> DataFrame:
 
 def starts_with(c: Column, prefix: str) -> Column:
     """Case-sensitive prefix test on a file name."""
-    return F.substring(c, 1, len(prefix)) == F.lit(prefix)
+    return F.startswith(c, F.lit(prefix))
 
 
 def typed_read(spark: SparkSession, source_dir: str, name: str,

@@ -20,6 +20,59 @@ BATCH_COLUMN = "batch_id"
 FACT_TABLE = "Fact_Licencias_Terrazas"
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+class VersionedTable:
+    """A table rewritten as numbered versions ``v=<n>`` under ``root``.
+
+    Each rewrite goes to the next version folder; a version counts once Spark
+    committed it (its ``_SUCCESS`` marker exists), so readers never see a
+    half-written version and a failed rewrite leaves the previous one current.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def versions(self) -> list[int]:
+        found = []
+        for name in list_folders(self.spark, self.root):
+            if name.startswith("v=") and name[2:].isdigit():
+                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                    found.append(int(name[2:]))
+        return sorted(found)
+
+    def read(self, schema: StructType | None = None) -> DataFrame | None:
+        done = self.versions()
+        if not done:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.root}/v={done[-1]:06d}")
+
+    def write_next(self, df: DataFrame) -> int:
+        done = self.versions()
+        n = (done[-1] + 1) if done else 1
+        df.write.mode("overwrite").parquet(f"{self.root}/v={n:06d}")
+        return n
+
+
 class Warehouse:
     """Tables of the terrace-licence star stored as Parquet under ``root``."""
 
@@ -39,10 +92,7 @@ class Warehouse:
         return base
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """The stored rows, or an empty table with the declared schema."""
