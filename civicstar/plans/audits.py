@@ -51,6 +51,19 @@ SELECT source_file, count(*) AS lines,
 FROM flagged GROUP BY source_file
 """
 
+# Files of each source family (case-sensitive name prefix) with line counts.
+SOURCE_FAMILY_SELECT_SQL = """
+WITH files AS (
+  SELECT source_file, count(*) AS lines FROM (
+    SELECT source_file FROM terrazas UNION ALL SELECT source_file FROM locales
+    UNION ALL SELECT source_file FROM licencias UNION ALL SELECT source_file FROM books
+  ) GROUP BY source_file
+), families AS (
+  SELECT * FROM (VALUES ('Licencias_Locales'), ('Terrazas'), ('Locales'), ('books')) f(family)
+)
+SELECT family, source_file, lines FROM files JOIN families ON starts_with(source_file, family)
+"""
+
 
 def _audited(spark: SparkSession, source_dir: str, fn) -> DataFrame:
     parts = [

@@ -16,6 +16,11 @@ from civicstar.sources.delimited import export_and_read_back
 
 PROVENANCE_ORDER = ("source_file", "source_line")
 
+# Each catalogue line's position in delivery order.
+CATALOGUE_SEQUENTIAL_IDS_SQL = """
+SELECT source_file, source_line, row_number() OVER (ORDER BY source_file, source_line) AS _id FROM books
+"""
+
 
 def impute_zero_with_mean(df: DataFrame, column: str) -> DataFrame:
     """Zeros become the mean of the non-zero, non-null values, truncated toward

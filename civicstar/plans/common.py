@@ -23,6 +23,41 @@ BOOKS_FILE = "books.json"
 # The keep-first key of a licence line: premises, licence reference and sign.
 LICENCE_KEY = ("id_local", "ref_licencia", "rotulo")
 
+# The null tokens and the text cleaning as DuckDB SQL fragments, for the
+# statements that restate jobs independently in tests.
+NULL_TOKENS_SQL = (
+    "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', "
+    "'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '1.#IND', '1.#QNAN')"
+)
+CLEAN_SQL = "trim(regexp_replace(lower(coalesce({0}, 'nan')), '[\\s\\x0b\\x1c-\\x1f\\x{{85}}\\p{{Z}}]+', ' ', 'g'))"
+KEEP_FIRST_LICENCES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT l.*, row_number() OVER (PARTITION BY id_local, ref_licencia, rotulo ORDER BY source_line) AS rn
+  FROM (
+    SELECT id_local,
+           CASE WHEN ref_licencia IN {NULL_TOKENS_SQL} THEN NULL ELSE ref_licencia END AS ref_licencia,
+           CASE WHEN rotulo IN {NULL_TOKENS_SQL} THEN NULL ELSE rotulo END AS rotulo,
+           CASE WHEN desc_distrito_local IN {NULL_TOKENS_SQL} THEN NULL ELSE desc_distrito_local END AS desc_distrito_local,
+           CASE WHEN desc_tipo_licencia IN {NULL_TOKENS_SQL} THEN NULL ELSE desc_tipo_licencia END AS desc_tipo_licencia,
+           CASE WHEN desc_tipo_situacion_licencia IN {NULL_TOKENS_SQL} THEN NULL
+                ELSE desc_tipo_situacion_licencia END AS desc_tipo_situacion_licencia,
+           CASE WHEN Fecha_Dec_Lic IN {NULL_TOKENS_SQL} THEN NULL
+                ELSE strptime(Fecha_Dec_Lic, '%d/%m/%Y')::DATE END AS Fecha_Dec_Lic,
+           source_file, source_line
+    FROM licencias WHERE source_file = '{{file}}'
+  ) l
+) WHERE rn = 1
+"""
+
+
+
+def tokens_to_null_sql(columns: Iterable[str]) -> str:
+    """A DuckDB select list turning null tokens into NULL in ``columns``."""
+    return ", ".join(
+        f"CASE WHEN {c} IN {NULL_TOKENS_SQL} THEN NULL ELSE {c} END AS {c}" for c in columns
+    )
+
+
 # Last day covered by the April 2021 licence file.
 LICENCIAS_2021_CUTOFF = "2021-04-30"
 

@@ -8,10 +8,34 @@ from pyspark.sql.types import StringType
 
 from civicstar.functions.text import clean_text
 from civicstar.operators.joins import anti_join, join_with_suffixes
-from civicstar.plans.common import TERRAZAS_FILE, raw_lines, without_source
+from civicstar.plans.common import KEEP_FIRST_LICENCES_SQL, TERRAZAS_FILE, raw_lines, without_source
 from civicstar.plans.licences import licences_deduplicated
 from civicstar.plans.terraces import terraces_normalised
 
+_KEPT_SQL = KEEP_FIRST_LICENCES_SQL.format(file="Licencias_Locales_202104.csv")
+_TERRACES_SQL = "SELECT * FROM terrazas WHERE source_file = 'Terrazas_202104.csv'"
+
+# Per premises of the kept licences: licences, terrace lines, joined rows.
+LICENCES_PER_PREMISES_SQL = f"""
+WITH lic AS (SELECT id_local, count(*) AS n FROM ({_KEPT_SQL}) GROUP BY id_local),
+ter AS (SELECT id_local, count(*) AS n FROM ({_TERRACES_SQL}) GROUP BY id_local)
+SELECT lic.id_local, lic.n AS licences, coalesce(ter.n, 0) AS terraces,
+       lic.n * coalesce(ter.n, 0) AS joined_rows
+FROM lic LEFT JOIN ter ON lic.id_local IS NOT DISTINCT FROM ter.id_local
+"""
+
+# Terrace lines whose premises has no kept licence.
+UNMATCHED_TERRACES_SQL = f"""
+SELECT source_line, id_terraza, id_local FROM ({_TERRACES_SQL}) t
+WHERE NOT EXISTS (SELECT 1 FROM ({_KEPT_SQL}) k WHERE k.id_local IS NOT DISTINCT FROM t.id_local)
+"""
+
+# Kept licences whose premises has no terrace line.
+UNMATCHED_LICENCES_SQL = f"""
+SELECT id_local, ref_licencia, rotulo, source_line FROM ({_KEPT_SQL}) k
+WHERE NOT EXISTS (SELECT 1 FROM ({_TERRACES_SQL}) t WHERE t.id_local IS NOT DISTINCT FROM k.id_local)
+"""
+
 
 def clean_all_text(df: DataFrame, null_text: str = "nan") -> DataFrame:
     """Clean every text column (NULL becomes ``null_text``); other types unchanged."""

@@ -16,10 +16,13 @@ from civicstar.operators.dimensions import assign_ids, lowest_ids, new_members
 from civicstar.operators.joins import anti_join
 from civicstar.operators.quality import drop_sparse_columns
 from civicstar.plans.common import (
+    CLEAN_SQL,
+    KEEP_FIRST_LICENCES_SQL,
     LICENCE_KEY,
     LICENCIAS_2021_CUTOFF,
     LICENCIAS_2022_FILE,
     LICENCIAS_FILE,
+    NULL_TOKENS_SQL,
     log_normalised,
     raw_lines,
     without_source,
@@ -52,6 +55,71 @@ SELECT source_file, count(*) AS lines,
 FROM t GROUP BY source_file
 """
 
+_KEPT_2021_SQL = KEEP_FIRST_LICENCES_SQL.format(file="Licencias_Locales_202104.csv")
+
+# Kept April 2021 licences per cleaned district and status.
+LICENCE_STATUS_BY_DISTRICT_SQL = f"""
+SELECT {CLEAN_SQL.format("desc_distrito_local")} AS district,
+       {CLEAN_SQL.format("desc_tipo_situacion_licencia")} AS status,
+       count(*) AS licences
+FROM ({_KEPT_2021_SQL}) GROUP BY 1, 2
+"""
+
+# Keys first delivered in the April 2022 file, declared by 2021-04-30.
+LATE_LICENCES_REPORT_SQL = f"""
+WITH later AS ({KEEP_FIRST_LICENCES_SQL.format(file="Licencias_Locales_202204.csv")}),
+earlier AS ({KEEP_FIRST_LICENCES_SQL.format(file="Licencias_Locales_202104.csv")})
+SELECT id_local, ref_licencia, rotulo, Fecha_Dec_Lic FROM later l
+WHERE NOT EXISTS (
+  SELECT 1 FROM earlier e
+  WHERE e.id_local IS NOT DISTINCT FROM l.id_local
+    AND e.ref_licencia IS NOT DISTINCT FROM l.ref_licencia
+    AND e.rotulo IS NOT DISTINCT FROM l.rotulo)
+  AND Fecha_Dec_Lic <= DATE '2021-04-30'
+"""
+
+# Each kept declaration date with its lowest stored date id.
+DATE_KEY_LOOKUP_SQL = f"""
+SELECT d.fecha, min(s.id_fecha) AS id_fecha
+FROM (SELECT DISTINCT Fecha_Dec_Lic AS fecha FROM ({_KEPT_2021_SQL}) WHERE Fecha_Dec_Lic IS NOT NULL) d
+LEFT JOIN stored_dim_fecha s ON s.fecha = d.fecha
+GROUP BY d.fecha
+"""
+
+# Each cleaned April 2021 licence triple with its lowest stored id.
+LICENCE_KEY_LOOKUP_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT
+    {CLEAN_SQL.format(f"CASE WHEN ref_licencia IN {NULL_TOKENS_SQL} THEN NULL ELSE ref_licencia END")} AS ref_licencia,
+    {CLEAN_SQL.format(f"CASE WHEN desc_tipo_licencia IN {NULL_TOKENS_SQL} THEN NULL ELSE desc_tipo_licencia END")}
+      AS desc_tipo_licencia,
+    {CLEAN_SQL.format(f"CASE WHEN desc_tipo_situacion_licencia IN {NULL_TOKENS_SQL} THEN NULL ELSE desc_tipo_situacion_licencia END")}
+      AS desc_tipo_situacion_licencia
+  FROM licencias WHERE source_file = 'Licencias_Locales_202104.csv'
+)
+SELECT t.ref_licencia, t.desc_tipo_licencia, t.desc_tipo_situacion_licencia, min(s.id_licencia) AS id_licencia
+FROM t LEFT JOIN stored_dim_licencia s
+  ON s.ref_licencia = t.ref_licencia AND s.desc_tipo_licencia = t.desc_tipo_licencia
+ AND s.desc_tipo_situacion_licencia = t.desc_tipo_situacion_licencia
+GROUP BY 1, 2, 3
+"""
+
+# The stored date dimension plus the unseen April 2021 dates, numbered after
+# the stored maximum in date order.
+SURROGATE_KEY_EXTENSION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT strptime(Fecha_Dec_Lic, '%d/%m/%Y')::DATE AS fecha FROM licencias
+  WHERE source_file = 'Licencias_Locales_202104.csv' AND Fecha_Dec_Lic NOT IN {NULL_TOKENS_SQL}
+), fresh AS (
+  SELECT fecha FROM d WHERE NOT EXISTS (SELECT 1 FROM stored_dim_fecha s WHERE s.fecha = d.fecha)
+)
+SELECT id_fecha, dia, mes, anio, fecha FROM stored_dim_fecha
+UNION ALL
+SELECT (SELECT coalesce(max(id_fecha), 0) FROM stored_dim_fecha) + row_number() OVER (ORDER BY fecha),
+       CAST(day(fecha) AS INT), CAST(month(fecha) AS INT), CAST(year(fecha) AS INT), fecha
+FROM fresh
+"""
+
 
 def licencias_typed_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw licence lines with null tokens as NULL; all other values as delivered."""

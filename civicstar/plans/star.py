@@ -39,6 +39,17 @@ from civicstar.sources.warehouse import FACT_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Stored members held under several ids, with the lowest id.
+STORED_DUPLICATE_MEMBERS_SQL = """
+SELECT 'Dim_Fecha' AS dimension, strftime(fecha, '%Y-%m-%d') AS member, count(*) AS ids, min(id_fecha) AS kept_id
+FROM stored_dim_fecha GROUP BY fecha HAVING count(*) > 1
+UNION ALL
+SELECT 'Dim_Licencia', concat_ws('|', ref_licencia, desc_tipo_licencia, desc_tipo_situacion_licencia),
+       count(*), min(id_licencia)
+FROM stored_dim_licencia GROUP BY ref_licencia, desc_tipo_licencia, desc_tipo_situacion_licencia
+HAVING count(*) > 1
+"""
+
 
 @dataclass(frozen=True)
 class DimensionSpec:

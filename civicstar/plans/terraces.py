@@ -10,7 +10,7 @@ from civicstar.functions.numbers import integer_text, lenient_decimal_comma, str
 from civicstar.functions.text import clean_text
 from civicstar.operators.aggregates import extreme_group, sum_by
 from civicstar.operators.quality import drop_sparse_columns
-from civicstar.plans.common import TERRAZAS_FILE, log_normalised, raw_lines
+from civicstar.plans.common import CLEAN_SQL, TERRAZAS_FILE, log_normalised, raw_lines, tokens_to_null_sql
 from civicstar.sources.readers import typed_read
 
 COORDINATES = ("coordenada_x_local", "coordenada_y_local")
@@ -36,6 +36,35 @@ FROM (
 GROUP BY desc_barrio_local
 """
 
+TOP_AREA_NEIGHBOURHOOD_SQL = (
+    f"SELECT * FROM ({NEIGHBOURHOOD_AREA_REPORT_SQL}) ORDER BY Superficie_TO DESC, desc_barrio_local LIMIT 1"
+)
+BOTTOM_AREA_NEIGHBOURHOOD_SQL = (
+    f"SELECT * FROM ({NEIGHBOURHOOD_AREA_REPORT_SQL}) ORDER BY Superficie_TO ASC, desc_barrio_local LIMIT 1"
+)
+
+_TERRAZAS_TEXT = (
+    "desc_distrito_local", "desc_barrio_local", "desc_vial_edificio", "Cod_Postal",
+    "coordenada_x_local", "coordenada_y_local", "rotulo", "desc_situacion_local", "DESC_NOMBRE",
+    "desc_situacion_terraza", "desc_periodo_terraza", "desc_ubicacion_terraza", "Superficie_ES",
+    "Superficie_RA", "hora_ini_LJ_es", "hora_fin_LJ_es", "observaciones",
+)
+
+# Distinct terraces and summed tables and chairs per cleaned neighbourhood.
+TERRACE_SEATING_BY_NEIGHBOURHOOD_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT id_terraza, id_local, id_distrito_local, id_barrio_local, num_edificio,
+         mesas_es, sillas_es, mesas_aux_es, {tokens_to_null_sql(_TERRAZAS_TEXT)}
+  FROM terrazas WHERE source_file = 'Terrazas_202104.csv'
+)
+SELECT {CLEAN_SQL.format("desc_barrio_local")} AS barrio,
+       count(DISTINCT id_terraza) AS terraces,
+       CAST(coalesce(sum(mesas_es), 0) AS BIGINT) AS mesas,
+       CAST(coalesce(sum(sillas_es), 0) AS BIGINT) AS sillas
+FROM lines WHERE desc_barrio_local IS NOT NULL
+GROUP BY 1
+"""
+
 
 def terrazas_typed_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw terrace lines: null tokens as NULL, postal code as a number."""

@@ -7,9 +7,37 @@ step types them.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "DATE": DateType(),
+}
+
 
-TERRAZAS = StructType.fromDDL(
+def _flat(spec: str) -> StructType:
+    """A flat schema from "name TYPE, name TYPE, ..." (all fields nullable)."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
+
+TERRAZAS = _flat(
     "id_terraza BIGINT, id_local BIGINT, id_distrito_local BIGINT, "
     "desc_distrito_local STRING, id_barrio_local BIGINT, desc_barrio_local STRING, "
     "desc_vial_edificio STRING, num_edificio BIGINT, Cod_Postal STRING, "
@@ -21,7 +49,7 @@ TERRAZAS = StructType.fromDDL(
     "source_file STRING, source_line BIGINT"
 )
 
-LOCALES = StructType.fromDDL(
+LOCALES = _flat(
     "id_local BIGINT, id_distrito_local BIGINT, desc_distrito_local STRING, "
     "id_barrio_local BIGINT, desc_barrio_local STRING, id_seccion_censal_local BIGINT, "
     "coordenada_x_local STRING, coordenada_y_local STRING, id_tipo_acceso_local BIGINT, "
@@ -33,7 +61,7 @@ LOCALES = StructType.fromDDL(
     "observaciones STRING, source_file STRING, source_line BIGINT"
 )
 
-LICENCIAS = StructType.fromDDL(
+LICENCIAS = _flat(
     "id_local BIGINT, ref_licencia STRING, rotulo STRING, desc_tipo_licencia STRING, "
     "desc_tipo_situacion_licencia STRING, Fecha_Dec_Lic STRING, "
     "coordenada_x_local STRING, coordenada_y_local STRING, desc_distrito_local STRING, "
@@ -42,39 +70,42 @@ LICENCIAS = StructType.fromDDL(
     "desc_epigrafe_sec STRING, source_file STRING, source_line BIGINT"
 )
 
-BOOKS = StructType.fromDDL(
-    "_id STRING, title STRING, isbn STRING, pageCount BIGINT, "
-    "publishedDate STRUCT<`$date`: STRING>, thumbnailUrl STRING, "
-    "shortDescription STRING, longDescription STRING, status STRING, "
-    "authors ARRAY<STRING>, categories ARRAY<STRING>, "
-    "source_file STRING, source_line BIGINT"
+BOOKS = StructType(
+    _flat("_id STRING, title STRING, isbn STRING, pageCount BIGINT").fields
+    + [StructField("publishedDate", StructType([StructField("$date", StringType(), True)]), True)]
+    + _flat("thumbnailUrl STRING, shortDescription STRING, longDescription STRING, status STRING").fields
+    + [
+        StructField("authors", ArrayType(StringType(), True), True),
+        StructField("categories", ArrayType(StringType(), True), True),
+    ]
+    + _flat("source_file STRING, source_line BIGINT").fields
 )
 
-DIM_FECHA = StructType.fromDDL(
+DIM_FECHA = _flat(
     "id_fecha BIGINT, dia INT, mes INT, anio INT, fecha DATE"
 )
 
-DIM_LICENCIA = StructType.fromDDL(
+DIM_LICENCIA = _flat(
     "id_licencia BIGINT, ref_licencia STRING, desc_tipo_licencia STRING, "
     "desc_tipo_situacion_licencia STRING"
 )
 
-DIM_UBICACION = StructType.fromDDL(
+DIM_UBICACION = _flat(
     "id_ubicacion BIGINT, desc_distrito STRING, desc_barrio STRING, "
     "desc_vial_edif STRING, num_edif BIGINT, cod_postal BIGINT, "
     "coordenadas_x DOUBLE, coordenadas_y DOUBLE"
 )
 
-DIM_TERRAZA = StructType.fromDDL(
+DIM_TERRAZA = _flat(
     "id_terraza BIGINT, desc_nombre STRING, desc_situacion_terraza STRING, "
     "desc_periodo_terraza STRING, desc_ubicacion_terraza STRING"
 )
 
-DIM_LOCAL = StructType.fromDDL(
+DIM_LOCAL = _flat(
     "id_local BIGINT, rotulo STRING, desc_situacion_local STRING"
 )
 
-FACT_LICENCIAS_TERRAZAS = StructType.fromDDL(
+FACT_LICENCIAS_TERRAZAS = _flat(
     "id_fecha BIGINT, id_ubicacion BIGINT, id_licencia BIGINT, id_local BIGINT, "
     "id_terraza BIGINT, superficie_es DOUBLE, superficie_to DOUBLE, "
     "mesas BIGINT, sillas BIGINT"
