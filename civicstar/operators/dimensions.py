@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicstar.operators.joins import anti_join
-from civicstar.operators.numbering import sequential_ids
+from civicstar.operators.numbering import dense_ids, sequential_ids
 
 
 def members(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -30,10 +30,19 @@ def new_members(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     return anti_join(candidates, stored, keys)
 
 
-def assign_ids(new: DataFrame, stored: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """Give ``new`` members ids ``max(stored id) + 1, + 2, ...`` in key order."""
+def assign_ids(new: DataFrame, stored: DataFrame, keys: Sequence[str], id_col: str,
+               key_order: bool = True) -> DataFrame:
+    """Give ``new`` members ids ``max(stored id) + 1, + 2, ...``.
+
+    With ``key_order`` the ids follow the natural-key order (a range shuffle);
+    without it the members are numbered where they stand, which is cheaper
+    and enough for surrogate keys.
+    """
     start = stored.agg(F.coalesce(F.max(id_col), F.lit(0)) + F.lit(1)).scalar()
-    numbered = sequential_ids(new, list(keys), id_col, start=start)
+    if key_order:
+        numbered = sequential_ids(new, list(keys), id_col, start=start)
+    else:
+        numbered = dense_ids(new, id_col, start=start)
     return numbered.select(id_col, *keys)
 
 

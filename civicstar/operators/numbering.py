@@ -27,25 +27,11 @@ def _num_partitions(df: DataFrame) -> int:
     return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
-                   start: int | Column = 1, group: str | None = None) -> DataFrame:
-    """Add ``id_col`` = 1-based rank of each row by ``order`` (plus ``start - 1``).
-
-    With ``group``, ranks restart at ``start`` in each group (the ordering
-    should then begin with the group column for balanced ranges).  Ties in
-    ``order`` get distinct, arbitrary but frozen numbers; give a unique
-    ordering for reproducible ids.
-    """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(_num_partitions(df), *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    ranged = freeze(ranged)
+def _number_frozen(frozen: DataFrame, columns: list[str], id_col: str,
+                   start: int | Column, group: str | None) -> DataFrame:
+    """Turn frozen per-partition positions into global 1-based numbers."""
     part = F.shiftright(F.col(_POS), 33)
-
-    stats = ranged.groupBy(part.alias(_PART)).agg(
+    stats = frozen.groupBy(part.alias(_PART)).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__p0")
     )
     # One row per partition: a single-task window here is bounded by the
@@ -55,7 +41,7 @@ def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
         "__p0",
         (F.sum("__n").over(Window.orderBy(_PART)) - F.col("__n")).alias("__off"),
     )
-    numbered = ranged.join(F.broadcast(offsets), part == F.col(_PART))
+    numbered = frozen.join(F.broadcast(offsets), part == F.col(_PART))
     rank = F.col("__off") + (F.col(_POS) - F.col("__p0")) + F.lit(1)
     if group is not None:
         first = numbered.groupBy(group).agg(F.min(rank).alias("__first"))
@@ -63,4 +49,34 @@ def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
         rank = rank - F.col("__first") + F.lit(1)
     start_col = start if isinstance(start, Column) else F.lit(start)
     out = numbered.withColumn(id_col, (rank + start_col - F.lit(1)).cast("bigint"))
-    return out.select(*[c for c in df.columns if c != id_col], id_col)
+    return out.select(*[c for c in columns if c != id_col], id_col)
+
+
+def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
+                   start: int | Column = 1, group: str | None = None) -> DataFrame:
+    """Add ``id_col`` = 1-based rank of each row by ``order`` (plus ``start - 1``).
+
+    With ``group``, ranks restart at ``start`` in each group (the ordering
+    should then begin with the group column for balanced ranges).  Ties in
+    ``order`` get distinct, arbitrary but frozen numbers; give a unique
+    ordering for reproducible ids.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = (
+        df.repartitionByRange(_num_partitions(df), *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn(_POS, F.monotonically_increasing_id())
+    )
+    return _number_frozen(freeze(ranged), df.columns, id_col, start, group)
+
+
+def dense_ids(df: DataFrame, id_col: str, start: int | Column = 1) -> DataFrame:
+    """Add distinct, gap-free ids ``start, start + 1, ...`` in the rows' current
+    partition order, without another shuffle.
+
+    For surrogate keys, whose values only need to be distinct: the rows are
+    numbered where they are (for example right after the ``distinct`` that
+    produced them) and frozen, so the ids cannot change on recomputation.
+    """
+    positioned = df.withColumn(_POS, F.monotonically_increasing_id())
+    return _number_frozen(freeze(positioned), df.columns, id_col, start, None)

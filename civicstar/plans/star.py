@@ -144,9 +144,11 @@ def stage_new_members(integrated: DataFrame, warehouse: Warehouse, spec: Dimensi
     stored = warehouse.read(spec.table)
     fresh = new_members(dimension_candidates(integrated, spec), stored, spec.keys)
     if spec.id_col is not None:
-        fresh = assign_ids(fresh, stored, spec.keys, spec.id_col)
+        # dense_ids freezes the numbered members itself.
+        fresh = assign_ids(fresh, stored, spec.keys, spec.id_col, key_order=False)
         if spec.table == "Dim_Fecha":
             fresh = with_date_parts(fresh)
+        return fresh.select(*[f.name for f in warehouse.tables[spec.table].fields])
     return freeze(fresh.select(*[f.name for f in warehouse.tables[spec.table].fields]))
 
 

@@ -14,6 +14,27 @@ def _table_rows(wh: Warehouse, table: str):
     return sorted(map(tuple, wh.read(table).collect()), key=str)
 
 
+def _by_member(wh: Warehouse):
+    """Dimensions as member sets and fact rows with ids replaced by members."""
+    ids = {}
+    out = {}
+    for spec in star.DIMENSIONS:
+        rows = wh.read(spec.table).collect()
+        members = [tuple(r[k] for k in spec.keys) for r in rows]
+        assert len(members) == len(set(members)), spec.table
+        if spec.id_col:
+            ids[spec.id_col] = {r[spec.id_col]: tuple(r[k] for k in spec.keys) for r in rows}
+        out[spec.table] = sorted(members, key=str)
+    fact = []
+    for r in star.fact_of(wh).collect():
+        d = r.asDict()
+        for id_col, mapping in ids.items():
+            d[id_col] = mapping[d[id_col]]
+        fact.append(tuple(sorted(d.items(), key=str)))
+    out["fact"] = sorted(fact, key=str)
+    return out
+
+
 def test_small_star_counts(spark, scratch):
     src = small_star(spark, f"{scratch}/src")
     integrated = star.integrated_batch(spark, src)
@@ -50,8 +71,7 @@ def test_restart_ends_as_one_clean_run(spark, scratch, stop_after):
     with pytest.raises(star.LoadInterrupted):
         star.load_star(integrated, wh, "202104", stop_after=stop_after)
     star.load_star(integrated, wh, "202104")
-    for t in star.LOAD_ORDER:
-        assert _table_rows(wh, t) == _table_rows(clean, t)
+    assert _by_member(wh) == _by_member(clean)
 
 
 def test_stored_members_keep_their_ids(spark, scratch):
