@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-from civicstar.functions.nulls import SOURCE_COLUMNS, null_if_token
+from civicstar.functions.nulls import SOURCE_COLUMNS, null_if_token_named
 
 LINES = "__lines"
 
 
-def _present(c: Column, data_type, tokens: bool) -> Column:
+def _present(name: str, data_type, tokens: bool) -> Column:
+    c = F.col(name)
     if tokens and isinstance(data_type, StringType):
-        return null_if_token(c)
+        return null_if_token_named(name)
     if isinstance(data_type, (DoubleType, FloatType)):
         # NaN counts as missing, as it does for dataframe libraries.
         return F.nanvl(c, F.lit(None).cast(data_type))
@@ -41,7 +42,7 @@ def non_null_counts(df: DataFrame, by: Sequence[str] = (), exclude: Iterable[str
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = profiled_columns(df, list(exclude) + list(by))
     aggs = [F.count(F.lit(1)).alias(LINES)] + [
-        F.count(_present(F.col(c), types[c], tokens)).alias(c) for c in cols
+        F.count(_present(c, types[c], tokens)).alias(c) for c in cols
     ]
     return df.groupBy(*by).agg(*aggs)
 
@@ -105,6 +106,17 @@ def sparse_columns(df: DataFrame, exclude: Iterable[str] = SOURCE_COLUMNS,
     return [c for c in profiled_columns(df, exclude) if not row[c] * 2 >= lines]
 
 
+def prune_with_audit(df: DataFrame, exclude: Iterable[str] = SOURCE_COLUMNS,
+                     tokens: bool = False) -> tuple[DataFrame, int, list[str]]:
+    """Drop the sparse columns and also return the line count and the dropped
+    names, from the same single aggregate."""
+    row = non_null_counts(df, (), exclude, tokens).first()
+    lines = row[LINES]
+    dropped = [c for c in profiled_columns(df, exclude) if not row[c] * 2 >= lines]
+    pruned = df.select(*[c for c in df.columns if c not in set(dropped)]) if dropped else df
+    return pruned, lines, dropped
+
+
 def drop_sparse_columns(df: DataFrame, exclude: Iterable[str] = SOURCE_COLUMNS,
                         tokens: bool = False) -> DataFrame:
     """Drop every column less than half filled; rows and other columns unchanged."""

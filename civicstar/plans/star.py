@@ -193,11 +193,10 @@ def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
             for t in ("Dim_Fecha", "Dim_Ubicacion", "Dim_Licencia")
         }
         fact = freeze(fact_rows(integrated, full))
-        unresolved = fact.where(
-            F.col("id_fecha").isNull() | F.col("id_ubicacion").isNull() | F.col("id_licencia").isNull()
-        ).limit(1).count()
-        if unresolved:
-            raise IntegrityError("fact rows with unresolved dimension ids; nothing was written")
+        missing_id = F.col("id_fecha").isNull() | F.col("id_ubicacion").isNull() | F.col("id_licencia").isNull()
+        check = fact.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(missing_id, 1)).alias("bad")).first()
+        if check["bad"]:
+            raise IntegrityError(f"{check['bad']} fact rows with unresolved dimension ids; nothing was written")
 
     loaded: dict[str, int] = {}
     for table in LOAD_ORDER[:-1]:
@@ -208,7 +207,7 @@ def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
             if stop_after == table:
                 raise LoadInterrupted(table)
     if fact is not None:
-        loaded[FACT_TABLE] = fact.count()
+        loaded[FACT_TABLE] = check["rows"]
         warehouse.replace_batch(fact, batch_id)
         log.info("wrote %d fact rows as batch %s", loaded[FACT_TABLE], batch_id)
         if stop_after == FACT_TABLE:

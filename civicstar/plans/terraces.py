@@ -81,10 +81,11 @@ def postal_code_number(df: DataFrame) -> DataFrame:
     return df.withColumn("Cod_Postal", integer_text(F.col("Cod_Postal"))) if "Cod_Postal" in df.columns else df
 
 
-def normalise_terraces(lines: DataFrame) -> DataFrame:
-    """Prune sparse columns, type postal code, coordinates and area, and derive
-    the total area (twice the declared one) and the area per terrace id."""
-    pruned = drop_sparse_columns(lines, SOURCE_COLUMNS)
+def normalise_terraces(lines: DataFrame, pruned: bool = False) -> DataFrame:
+    """Prune sparse columns (unless ``pruned``), type postal code, coordinates
+    and area, and derive the total area (twice the declared one) and the area
+    per terrace id."""
+    pruned = lines if pruned else drop_sparse_columns(lines, SOURCE_COLUMNS)
     if "Superficie_ES" not in pruned.columns:
         raise ValueError("Superficie_ES is missing or too sparse; the total area cannot be derived")
     typed = parse_coordinates(postal_code_number(pruned))

@@ -50,10 +50,15 @@ def work_path(spark: SparkSession, label: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and read it back, cutting its lineage.
 
     Used where a result must not change if recomputed (sampled range bounds,
     generated ids) and where every strict parse must have run before a write.
+    One job computes each partition once (a reliable RDD checkpoint would
+    compute an unpersisted input twice), and the read-back is column-pruned.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "frozen")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
