@@ -11,25 +11,21 @@ from civicstar.operators.sets import consolidate
 from civicstar.sources.readers import read_extract, starts_with
 
 
-def family_frames(df: DataFrame, prefix: str) -> list[DataFrame]:
-    """One frame per delivered file whose name starts with ``prefix``.
-
-    Listing the matching files is a distinct over one column (one row per
-    file).  No matching file is an error.
-    """
-    files = sorted(
-        r["source_file"]
-        for r in df.where(starts_with(F.col("source_file"), prefix)).select("source_file").distinct().collect()
-    )
-    if not files:
+def family_lines(df: DataFrame, prefix: str) -> DataFrame:
+    """Lines of every delivered file whose name starts with ``prefix``
+    (case-sensitive); no matching file is an error (a one-row probe)."""
+    lines = df.where(starts_with(F.col("source_file"), prefix))
+    if lines.isEmpty():
         raise ValueError(f"no delivered file starts with {prefix!r}")
-    return [df.where(F.col("source_file") == F.lit(f)) for f in files]
+    return lines
 
 
 def consolidate_family(df: DataFrame, prefix: str) -> DataFrame:
-    """Stack the family's files by column name and keep distinct rows, over all
-    columns but the provenance ones."""
-    return consolidate(family_frames(df, prefix))
+    """Distinct rows of the family's files over all columns but the provenance
+    ones.  The files of one table share its layout, so one filtered scan and
+    one distinct stack them; files read with different layouts go through
+    :func:`civicstar.operators.sets.consolidate`, which aligns them by name."""
+    return consolidate([family_lines(df, prefix)])
 
 
 def licence_snapshot_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:
