@@ -86,3 +86,129 @@ def test_dimensions_and_fact(spark, data_root, folder):
         rows_of(m.rename(columns={"Superficie_ES": "superficie_es", "Superficie_TO": "superficie_to",
                                   "mesas_es": "mesas", "sillas_es": "sillas"}),
                 ["id_local", "id_terraza", "superficie_es", "superficie_to", "mesas", "sillas"])
+
+
+def _log_copy(df):
+    df = df.copy()
+    texts = set(M.text_columns(df))
+    for c in df.columns:
+        if c in ("source_line", "source_file") or c in texts or df[c].dtype == object and c != "Fecha_Dec_Lic" \
+                and not all(isinstance(v, (int, float)) or v is None for v in df[c]):
+            continue
+        if c == "Fecha_Dec_Lic":
+            continue
+        df[c] = df[c].map(lambda v: M.log_scale(None if v is None or v != v else v))
+    return df
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_reads_and_log_copies(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    for table, job in (("terrazas", terraces.terrazas_typed_read), ("locales", premises.locales_typed_read),
+                       ("licencias", licences.licencias_typed_read)):
+        exp = M.tokens(M.read(path, table))
+        if "Cod_Postal" in exp.columns:
+            exp["Cod_Postal"] = exp["Cod_Postal"].map(M.postal)
+        _same(job(spark, path), exp)
+    t = M.prune(M.tokens(M.read(path, "terrazas").query("source_file == 'Terrazas_202104.csv'")))
+    t = M.coords(t.copy())
+    t["Cod_Postal"] = t["Cod_Postal"].map(M.postal)
+    _same(terraces.terrace_log_normalised_copy(spark, path), _log_copy(t))
+    lic = M.prune(M.tokens(M.read(path, "licencias").query("source_file == 'Licencias_Locales_202104.csv'")))
+    lic = M.coords(lic.copy())
+    lic["Fecha_Dec_Lic"] = lic["Fecha_Dec_Lic"].map(M.day_first)
+    _same(licences.licence_log_normalised_copy(spark, path), _log_copy(lic))
+    b = M.prune(M.read(path, "books").query("source_file == 'books.json'")).copy()
+    b["pageCount"] = b["pageCount"].map(lambda v: M.log_scale(None if v is None or v != v else v))
+    got = catalogue.catalogue_log_normalised_copy(spark, path).toPandas()
+    assert list(got.columns) == list(b.columns)
+    assert rows_of(got, ["source_line", "pageCount"]) == rows_of(b, ["source_line", "pageCount"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_profiles_and_consolidations(spark, data_root, folder):
+    from civicstar.plans import audits, snapshots
+
+    path = f"{data_root}/{folder}"
+    expected_profile, expected_audit = [], []
+    for table, file_name, tok in (("terrazas", "Terrazas_202104.csv", True), ("locales", "Locales_202104.csv", True),
+                                  ("licencias", "Licencias_Locales_202104.csv", True), ("books", "books.json", False)):
+        df = M.read(path, table).query("source_file == @file_name")
+        df = M.tokens(df) if tok else df
+        n = len(df)
+        dropped = 0
+        for c in df.columns:
+            if c in M.SOURCE:
+                continue
+            nn = int(df[c].notna().sum())
+            expected_profile.append((file_name, c, nn, n, nn * 2 >= n))
+            dropped += nn * 2 < n
+        expected_audit.append((file_name, n, dropped, dropped * n))
+    got = sorted(map(tuple, audits.column_null_profile(spark, path).collect()))
+    assert got == sorted(expected_profile)
+    assert sorted(map(tuple, audits.dataset_pruning_audit(spark, path).collect())) == sorted(expected_audit)
+    for table, prefix, job, tok in (
+        ("licencias", "Licencias_Locales", snapshots.licence_snapshot_consolidation, True),
+        ("locales", "Locales", snapshots.premises_snapshot_consolidation, True),
+        ("terrazas", "Terrazas", snapshots.terrace_snapshot_consolidation, True),
+    ):
+        df = M.read(path, table)
+        df = M.tokens(df[df.source_file.str.startswith(prefix)]) if tok else df
+        exp = df.drop(columns=M.SOURCE).drop_duplicates()
+        _same(job(spark, path), exp)
+    books = snapshots.catalogue_snapshot_consolidation(spark, path).toPandas()
+    raw = M.read(path, "books").drop(columns=M.SOURCE)
+    keyed = raw.map(lambda v: json_key(v)).drop_duplicates()
+    assert len(books) == len(keyed)
+
+
+def json_key(v):
+    import json
+    return json.dumps(M._plain(v), sort_keys=True, default=str)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_current_licences_and_stream_ingest(spark, data_root, folder):
+    from civicstar.plans import current
+    from civicstar.streaming import licence_ingest
+
+    path = f"{data_root}/{folder}"
+    lic = M.coords(M.tokens(M.read(path, "licencias")).copy())
+    lic["Fecha_Dec_Lic"] = lic["Fecha_Dec_Lic"].map(M.day_first)
+    firsts = lic.sort_values("source_line").drop_duplicates(subset=["source_file"] + M.KEY, keep="first")
+    _same(licence_ingest.licence_file_stream_ingest(spark, path), firsts[list(lic.columns)])
+    order = firsts.assign(_m=firsts.source_file.str.extract(r"_(\d{6})\.")[0])
+    latest = order.sort_values("_m").drop_duplicates(subset=M.KEY, keep="last").drop(columns=["_m"])
+    _same(current.current_licences_upsert(spark, path), latest[list(lic.columns)])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_orphans_years_and_sign_conflicts(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    m = M.integrated(path)
+    fechas = set(M.read(path, "stored_dim_fecha")["fecha"].map(lambda d: d.isoformat()))
+    lic = M.read(path, "stored_dim_licencia")
+    triples = set(zip(lic.ref_licencia, lic.desc_tipo_licencia, lic.desc_tipo_situacion_licencia))
+    exp = {}
+    for f, r, t, s in zip(m.Fecha_Dec_Lic, m.ref_licencia, m.desc_tipo_licencia, m.desc_tipo_situacion_licencia):
+        fk = "null" if f is None else f.isoformat()
+        if fk == "null" or fk not in fechas:
+            exp[("Dim_Fecha", fk)] = exp.get(("Dim_Fecha", fk), 0) + 1
+        if (r, t, s) not in triples:
+            k = ("Dim_Licencia", f"{r}|{t}|{s}")
+            exp[k] = exp.get(k, 0) + 1
+    got = {(r[0], r[1]): r[2] for r in star.fact_orphan_check(spark, path).collect()}
+    assert got == exp
+    years = {}
+    for f, a in zip(m.Fecha_Dec_Lic, m.Superficie_ES):
+        y = None if f is None else f.year
+        n, s = years.get(y, (0, 0.0))
+        years[y] = (n + 1, s + (0.0 if a is None or a != a else a))
+    got_years = {r[0]: (r[1], round(r[2], 6)) for r in star.star_area_by_year(spark, path).collect()}
+    assert got_years == {y: (n, round(s, 6)) for y, (n, s) in years.items()}
+    dl = m[["id_local", "rotulo_y", "desc_situacion_local_x"]].drop_duplicates()
+    grp = dl.groupby("id_local", dropna=False)
+    exp_c = {k: (len(g), g.rotulo_y.nunique(), g.desc_situacion_local_x.nunique()) for k, g in grp if len(g) > 1}
+    exp_c = {(None if k != k else int(k)): v for k, v in exp_c.items()}
+    got_c = {r[0]: (r[1], r[2], r[3]) for r in star.premises_sign_conflicts(spark, path).collect()}
+    assert got_c == exp_c
