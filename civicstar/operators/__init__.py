@@ -10,6 +10,7 @@ from civicstar.operators.dimensions import (
     new_members,
     resolve,
 )
+from civicstar.operators.inference import infer_types, inferred_types
 from civicstar.operators.joins import anti_join, hot_keys, join_with_suffixes, semi_join
 from civicstar.operators.numbering import sequential_ids
 from civicstar.operators.quality import (
@@ -29,6 +30,8 @@ __all__ = [
     "duplicate_audit",
     "extreme_group",
     "hot_keys",
+    "infer_types",
+    "inferred_types",
     "join_with_suffixes",
     "keep_first",
     "lowest_ids",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civicstar.operators import (
     consolidate,
+    infer_types,
     drop_sparse_columns,
     duplicate_audit,
     extreme_group,
@@ -104,3 +105,14 @@ def test_mean_imputation_truncates(spark):
     assert [r[0] for r in impute_zero_with_mean(df, "pageCount").collect()] == [151, 100, 203, None]
     zeros = spark.createDataFrame([(0,), (None,)], "pageCount long")
     assert [r[0] for r in impute_zero_with_mean(zeros, "pageCount").collect()] == [None, None]
+
+
+def test_type_inference_after_null_tokens(spark):
+    from civicstar.functions.nulls import nullify_tokens
+
+    rows = [("007", "1.5", "x", "NA", "1d"), ("-3", "2", "y", "", "2"), (None, "NA", None, None, "3")]
+    df = nullify_tokens(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), ())
+    typed = infer_types(df, ())
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "double", "string", "string", "string"]
+    assert [tuple(r) for r in typed.collect()] == [(7, 1.5, "x", None, "1d"), (-3, 2.0, "y", None, "2"),
+                                                   (None, None, None, None, "3")]
