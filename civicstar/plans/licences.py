@@ -120,6 +120,20 @@ SELECT (SELECT coalesce(max(id_fecha), 0) FROM stored_dim_fecha) + row_number()
 FROM fresh
 """
 
+# Licence keys in both licence files whose cleaned status differs, each file
+# represented by the key's first line.
+LICENCE_STATUS_CHANGES_SQL = f"""
+WITH a AS ({KEEP_FIRST_LICENCES_SQL.format(file="Licencias_Locales_202104.csv")}),
+b AS ({KEEP_FIRST_LICENCES_SQL.format(file="Licencias_Locales_202204.csv")})
+SELECT a.id_local, a.ref_licencia, a.rotulo,
+       {CLEAN_SQL.format("a.desc_tipo_situacion_licencia")} AS status_2021,
+       {CLEAN_SQL.format("b.desc_tipo_situacion_licencia")} AS status_2022
+FROM a JOIN b
+  ON a.id_local IS NOT DISTINCT FROM b.id_local AND a.ref_licencia IS NOT DISTINCT FROM b.ref_licencia
+ AND a.rotulo IS NOT DISTINCT FROM b.rotulo
+WHERE {CLEAN_SQL.format("a.desc_tipo_situacion_licencia")} <> {CLEAN_SQL.format("b.desc_tipo_situacion_licencia")}
+"""
+
 
 def licencias_typed_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw licence lines with null tokens as NULL; all other values as delivered."""
@@ -191,6 +205,27 @@ def late_licences_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_licences(earlier, later, LICENCIAS_2021_CUTOFF)
 
 
+def status_transitions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Licence keys present in both files whose cleaned status differs, each
+    file represented by the key's first line (keys null-safe)."""
+    def first_status(df: DataFrame, name: str) -> DataFrame:
+        first = keep_first(df.select(*LICENCE_KEY, "desc_tipo_situacion_licencia", "source_line"), LICENCE_KEY)
+        return first.select(*LICENCE_KEY, clean_text(F.col("desc_tipo_situacion_licencia")).alias(name))
+
+    a = first_status(earlier, "status_2021")
+    b = first_status(later, "status_2022")
+    cond = [a[k].eqNullSafe(b[k]) for k in LICENCE_KEY]
+    both = a.join(b, cond).select(*[a[k] for k in LICENCE_KEY], "status_2021", "status_2022")
+    return both.where(F.col("status_2021") != F.col("status_2022"))
+
+
+def licence_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences whose status changed between the April 2021 and April 2022 files."""
+    earlier = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE)
+    later = raw_lines(spark, source_dir, "licencias", LICENCIAS_2022_FILE)
+    return status_transitions(earlier, later)
+
+
 def licence_log_normalised_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-scaled copy of the April 2021 licence file, before deduplication."""
     lines = drop_sparse_columns(raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE), SOURCE_COLUMNS)

@@ -312,6 +312,24 @@ def star_area_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return area_by_year(fact_of(warehouse), warehouse.read("Dim_Fecha"))
 
 
+def area_by_district(fact: DataFrame, dim_ubicacion: DataFrame) -> DataFrame:
+    """Fact rows, distinct terraces and summed declared area per location district."""
+    places = dim_ubicacion.select("id_ubicacion", "desc_distrito")
+    joined = fact.join(places, fact["id_ubicacion"] == places["id_ubicacion"], "left")
+    return joined.groupBy("desc_distrito").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_distinct("id_terraza").alias("terraces"),
+        F.coalesce(F.sum("superficie_es"), F.lit(0.0)).alias("superficie_es"),
+    )
+
+
+def star_area_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows, terraces and declared area per district of the loaded star."""
+    warehouse = Warehouse(spark, work_path(spark, "warehouse"))
+    load_star(integrated_batch(spark, source_dir), warehouse, batch_of(LICENCIAS_FILE))
+    return area_by_district(fact_of(warehouse), warehouse.read("Dim_Ubicacion"))
+
+
 def seed_stored_dimensions(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
     """Put the dimensions left by an earlier load into ``warehouse``."""
     warehouse.seed("Dim_Fecha", read_extract(spark, source_dir, "stored_dim_fecha"))

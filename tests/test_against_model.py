@@ -212,3 +212,29 @@ def test_orphans_years_and_sign_conflicts(spark, data_root, folder):
     exp_c = {(None if k != k else int(k)): v for k, v in exp_c.items()}
     got_c = {r[0]: (r[1], r[2], r[3]) for r in star.premises_sign_conflicts(spark, path).collect()}
     assert got_c == exp_c
+    districts = {}
+    for dist, t, a in zip(m.desc_distrito_local_x, m.id_terraza, m.Superficie_ES):
+        n, ts, s = districts.get(dist, (0, set(), 0.0))
+        ts.add(t)
+        districts[dist] = (n + 1, ts, s + (0.0 if a is None or a != a else a))
+    got_d = {r[0]: (r[1], r[2], round(r[3], 6)) for r in star.star_area_by_district(spark, path).collect()}
+    assert got_d == {k: (n, len(ts), round(s, 6)) for k, (n, ts, s) in districts.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_warehouse_append_and_repeat_load(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    stored = M.read(path, "stored_dim_licencia")
+    stored_rows = set(map(tuple, stored.itertuples(index=False)))
+    m = M.integrated(path)
+    built = set(zip(m.ref_licencia, m.desc_tipo_licencia, m.desc_tipo_situacion_licencia))
+    known = {r[1:] for r in stored_rows}
+    got = star.warehouse_append(spark, path).toPandas()
+    rows = set(map(tuple, got.itertuples(index=False)))
+    assert stored_rows <= rows
+    added = rows - stored_rows
+    assert {r[1:] for r in added} == built - known
+    assert len(added) == len(built - known)
+    assert min((r[0] for r in added), default=stored.id_licencia.max() + 1) > stored.id_licencia.max()
+    fact = star.star_repeat_load(spark, path).toPandas()
+    assert len(fact) == len(m) and fact.id_licencia.notna().all()
