@@ -48,13 +48,16 @@ def typed_read(spark: SparkSession, source_dir: str, name: str,
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";",
-                   encoding: str = "UTF-8", path_glob: str | None = None) -> DataFrame:
+                   encoding: str = "UTF-8", path_glob: str | None = None,
+                   multi_line: bool = False) -> DataFrame:
     """Read header-first delimited files with a declared schema.
 
-    Doubled quotes and quoted line breaks are honoured.  ``latin-1`` is accepted
-    as an alias of ISO-8859-1.  Provenance columns come from the scan:
-    ``source_file`` is the file name and ``source_line`` orders the records of
-    a file (split start, then position within the split).
+    Doubled quotes are honoured; quoted line breaks need ``multi_line``, which
+    makes each file one task (Spark cannot split such files), so it is off by
+    default and large files are read in parallel splits.  ``latin-1`` is
+    accepted as an alias of ISO-8859-1.  Provenance columns come from the
+    scan: ``source_file`` is the file name and ``source_line`` the record's
+    1-based position in it (split start, then position within the split).
     """
     data_fields = [f for f in schema.fields if f.name not in ("source_file", "source_line")]
     enc = "ISO-8859-1" if encoding.lower().replace("_", "-") in ("latin-1", "latin1") else encoding
@@ -65,7 +68,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
         .option("encoding", enc)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
     )
     if path_glob:

@@ -41,7 +41,7 @@ def test_latin1_reader_with_line_positions(spark, scratch):
     with open(f"{folder}/Other_202104.csv", "wb") as fh:
         fh.write(b"id_local;rotulo;Superficie_ES\n9;X;1\n")
     schema = schemas._flat("id_local BIGINT, rotulo STRING, Superficie_ES STRING, source_file STRING, source_line BIGINT")
-    df = read_delimited(spark, folder, schema, encoding="latin-1", path_glob="Terrazas*")
+    df = read_delimited(spark, folder, schema, encoding="latin-1", path_glob="Terrazas*", multi_line=True)
     got = sorted(map(tuple, df.collect()))
     assert got == [(1, 'Peña "x" y', "1,5", "Terrazas_202104.csv", 1),
                    (2, "BAR", "NA", "Terrazas_202104.csv", 2),
@@ -113,3 +113,24 @@ def test_licence_ingest_restart_no_loss_no_repeat(spark, scratch):
     assert got == sorted([("F_202104.csv", 1, 1, dt.date(2020, 2, 1)),
                           ("F_202204.csv", 1, 1, dt.date(2021, 3, 5)),
                           ("F_202204.csv", None, 2, None)], key=str)
+
+
+def test_line_positions_exact_across_splits(spark, scratch):
+    folder = f"{scratch}/big"
+    os.makedirs(folder)
+    for name, n in (("A_1.csv", 3000), ("B_1.csv", 1200)):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("k;v\n")
+            for i in range(1, n + 1):
+                fh.write(f"{i};{'x' * (i % 7)}\n")
+    schema = schemas._flat("k BIGINT, v STRING, source_file STRING, source_line BIGINT")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = read_delimited(spark, folder, schema)
+        assert df.rdd.getNumPartitions() >= 1
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 4200
+    assert all(r["k"] == r["source_line"] for r in rows)
