@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 _SALT = "__salt"
 _SPLITS = "__splits"
 
+# A key is hot when it holds at least this many rows (and hot_fraction of all).
+DEFAULT_MIN_HOT_ROWS = 1_000_000
+
 
 def _key_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
                null_safe: bool) -> Column:
@@ -34,7 +37,7 @@ def _key_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = 0.01,
-             min_hot_rows: int = 1_000_000, rows_per_split: int = 1_000_000,
+             min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, rows_per_split: int = 1_000_000,
              max_splits: int = 4096) -> DataFrame:
     """Keys holding at least ``max(min_hot_rows, hot_fraction * rows)`` rows,
     with the number of salt splits each should get.  At most

@@ -49,7 +49,7 @@ def _run(name: str, df: DataFrame) -> None:
 
 def run_batch(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     """Run every job on ``source_dir``, load ``warehouse``, return the run log."""
-    pruned, figures = {}, []
+    pruned, figures, line_counts = {}, [], {}
     for table, file_name, tokens in (
         ("terrazas", TERRAZAS_FILE, True),
         ("locales", LOCALES_FILE, True),
@@ -58,6 +58,7 @@ def run_batch(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> Dat
     ):
         lines = raw_lines(spark, source_dir, table, file_name, tokens=tokens)
         pruned[table], n_lines, dropped = prune_with_audit(lines, SOURCE_COLUMNS)
+        line_counts[table] = n_lines
         figures += [("columns_dropped", file_name, len(dropped)),
                     ("cells_dropped", file_name, len(dropped) * n_lines)]
 
@@ -79,7 +80,8 @@ def run_batch(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> Dat
     for name, df in jobs.items():
         _run(name, df)
 
-    loaded = load_star(integrate(normalised, kept), warehouse, batch_of(LICENCIAS_FILE)).rows_loaded
+    integrated = integrate(normalised, kept, licence_rows=line_counts["licencias"])
+    loaded = load_star(integrated, warehouse, batch_of(LICENCIAS_FILE)).rows_loaded
 
     lic_lines = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE).select("source_file", *LICENCE_KEY)
     dup_rows = duplicate_audit(lic_lines, LICENCE_KEY).select(

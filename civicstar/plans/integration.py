@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from civicstar.functions.text import clean_text
-from civicstar.operators.joins import anti_join, join_with_suffixes
+from civicstar.operators.joins import DEFAULT_MIN_HOT_ROWS, anti_join, join_with_suffixes
 from civicstar.plans.common import KEEP_FIRST_LICENCES_SQL, TERRAZAS_FILE, raw_lines, without_source
-from civicstar.plans.licences import licences_deduplicated
+from civicstar.plans.licences import kept_licences, licences_deduplicated
 from civicstar.plans.terraces import terraces_normalised
 
 _KEPT_SQL = KEEP_FIRST_LICENCES_SQL.format(file="Licencias_Locales_202104.csv")
@@ -47,22 +47,28 @@ def clean_all_text(df: DataFrame, null_text: str = "nan") -> DataFrame:
     return df.withColumns(targets) if targets else df
 
 
-def integrate(terraces: DataFrame, licences: DataFrame, **hot_options) -> DataFrame:
+def integrate(terraces: DataFrame, licences: DataFrame, licence_rows: int | None = None,
+              **hot_options) -> DataFrame:
     """Every terrace joined to every kept licence of the same premises (NULL
     matching NULL), shared names suffixed _x / _y, then all text cleaned.
 
     The licence side can hold one premises with a large share of its rows, so
     its hot keys are salted (see :func:`civicstar.operators.joins.join_with_suffixes`).
+    ``licence_rows``, when known (an upper bound of the licence side), skips
+    the hot-key search if no key could reach the hot threshold.
     """
+    min_hot = hot_options.get("min_hot_rows", DEFAULT_MIN_HOT_ROWS)
+    salt = licence_rows is None or licence_rows >= min_hot
     joined = join_with_suffixes(
-        without_source(terraces), without_source(licences), ["id_local"], salt_right=True, **hot_options
+        without_source(terraces), without_source(licences), ["id_local"], salt_right=salt, **hot_options
     )
     return clean_all_text(joined)
 
 
 def licences_terraces_integrated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The integrated terrace-licence table of April 2021."""
-    return integrate(terraces_normalised(spark, source_dir), licences_deduplicated(spark, source_dir, report=False))
+    kept, n_lines = kept_licences(spark, source_dir)
+    return integrate(terraces_normalised(spark, source_dir), kept, licence_rows=n_lines)
 
 
 def fan_out(licences: DataFrame, terraces: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from civicstar.functions.text import clean_text
 from civicstar.operators.dedup import duplicate_audit, keep_first
 from civicstar.operators.dimensions import assign_ids, lowest_ids, new_members
 from civicstar.operators.joins import anti_join
-from civicstar.operators.quality import drop_sparse_columns
+from civicstar.operators.quality import drop_sparse_columns, prune_with_audit
 from civicstar.plans.common import (
     CLEAN_SQL,
     KEEP_FIRST_LICENCES_SQL,
@@ -156,19 +156,28 @@ def deduplicate_licences(typed: DataFrame) -> DataFrame:
     return keep_first(typed, LICENCE_KEY, ("source_file", "source_line"))
 
 
+def kept_licences(spark: SparkSession, source_dir: str,
+                  file_name: str = LICENCIAS_FILE) -> tuple[DataFrame, int]:
+    """One delivered licence file typed, pruned and deduplicated keep-first,
+    with the file's line count (from the same profiling aggregate)."""
+    lines = raw_lines(spark, source_dir, "licencias", file_name)
+    pruned, n_lines, _ = prune_with_audit(lines, SOURCE_COLUMNS)
+    return deduplicate_licences(type_licences(pruned)), n_lines
+
+
 def licences_deduplicated(spark: SparkSession, source_dir: str, report: bool = True) -> DataFrame:
     """The April 2021 licence file typed, pruned and deduplicated.
 
-    With ``report`` the number of removed lines is logged (one small aggregate).
+    With ``report`` the number of removed lines is logged (one small aggregate
+    over the key columns).
     """
-    lines = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE)
     if report:
+        lines = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE).select("source_file", *LICENCE_KEY)
         audit = duplicate_audit(lines, LICENCE_KEY).first()
         if audit is not None:
             log.info("licence duplicates removed from %s: %d of %d lines",
                      LICENCIAS_FILE, audit["removed"], audit["lines"])
-    pruned = drop_sparse_columns(lines, SOURCE_COLUMNS)
-    return deduplicate_licences(type_licences(pruned))
+    return kept_licences(spark, source_dir)[0]
 
 
 def licence_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,21 +17,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.functions.dates import date_parts
-from civicstar.functions.nulls import SOURCE_COLUMNS
 from civicstar.operators.dimensions import assign_ids, members, missing_members, new_members, resolve
-from civicstar.operators.quality import drop_sparse_columns
-from civicstar.plans.common import LICENCIAS_2022_FILE, LICENCIAS_FILE, raw_lines
+from civicstar.plans.common import LICENCIAS_2022_FILE, LICENCIAS_FILE
 from civicstar.plans.integration import integrate
-from civicstar.plans.licences import (
-    LICENCE_MEMBER,
-    deduplicate_licences,
-    type_licences,
-)
+from civicstar.plans.licences import LICENCE_MEMBER, kept_licences
 from civicstar.plans.terraces import terraces_normalised
 from civicstar.session import freeze, work_path
 from civicstar.sources.readers import read_extract
@@ -199,9 +194,13 @@ def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
             raise IntegrityError(f"{check['bad']} fact rows with unresolved dimension ids; nothing was written")
 
     loaded: dict[str, int] = {}
+    if staged:
+        tagged = [staged[t].select(F.lit(t).alias("table")) for t in staged]
+        counts = reduce(DataFrame.unionByName, tagged).groupBy("table").count().collect()
+        loaded.update({t: 0 for t in staged})
+        loaded.update({r["table"]: r["count"] for r in counts})
     for table in LOAD_ORDER[:-1]:
         if table in staged:
-            loaded[table] = staged[table].count()
             warehouse.append(table, staged[table])
             log.info("appended %d new members to %s", loaded[table], table)
             if stop_after == table:
@@ -217,14 +216,9 @@ def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
 
 # --- inputs -----------------------------------------------------------------
 
-def kept_licences(spark: SparkSession, source_dir: str, file_name: str = LICENCIAS_FILE) -> DataFrame:
-    """One delivered licence file typed, pruned and deduplicated keep-first."""
-    lines = raw_lines(spark, source_dir, "licencias", file_name)
-    return deduplicate_licences(type_licences(drop_sparse_columns(lines, SOURCE_COLUMNS)))
-
-
 def integrated_batch(spark: SparkSession, source_dir: str, licence_file: str = LICENCIAS_FILE) -> DataFrame:
-    return integrate(terraces_normalised(spark, source_dir), kept_licences(spark, source_dir, licence_file))
+    kept, n_lines = kept_licences(spark, source_dir, licence_file)
+    return integrate(terraces_normalised(spark, source_dir), kept, licence_rows=n_lines)
 
 
 def batch_of(file_name: str) -> str:
