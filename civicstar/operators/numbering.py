@@ -23,8 +23,11 @@ _PART = "__part"
 
 
 def _num_partitions(df: DataFrame) -> int:
+    """Range count: at least the shuffle setting, and at least as many ranges
+    as the input has partitions, so a range stays about one input split."""
     conf = df.sparkSession.conf
-    return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    configured = int(conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, configured, df.rdd.getNumPartitions())
 
 
 def _number_frozen(frozen: DataFrame, columns: list[str], id_col: str,
