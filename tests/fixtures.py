@@ -66,3 +66,33 @@ def small_star(spark: SparkSession, folder: str) -> str:
         licence(40, "D", "OTRO", "01/01/2018", 5),
     ]
     return write_tables(spark, folder, terrazas=terraces, licencias=licences)
+
+
+def premises(id_local, status, line, file="Locales_202104.csv", **extra):
+    base = {
+        "id_local": id_local, "id_distrito_local": 1, "desc_distrito_local": "CENTRO",
+        "id_barrio_local": 11, "desc_barrio_local": "SOL", "coordenada_x_local": "440000,5",
+        "coordenada_y_local": "4474000,25", "desc_situacion_local": status, "Cod_Postal": "28013",
+        "rotulo": f"BAR {id_local}", "source_file": file, "source_line": line,
+    }
+    base.update(extra)
+    return _row(schemas.LOCALES, base)
+
+
+def book(line, title, pages, authors=("Ann",)):
+    base = {
+        "_id": str(line * 7), "title": title, "isbn": f"{line:010d}", "pageCount": pages,
+        "publishedDate": {"$date": "2009-04-01T00:00:00.000-0700"}, "status": "PUBLISH",
+        "authors": list(authors), "categories": ["Java"], "longDescription": "Some\ttext",
+        "source_file": "books.json", "source_line": line,
+    }
+    return _row(schemas.BOOKS, base)
+
+
+def small_run(spark: SparkSession, folder: str) -> str:
+    """The small star plus a two-census premises table and a tiny catalogue."""
+    small_star(spark, folder)
+    census = [premises(10, "Abierto", 1), premises(20, "Cerrado", 2),
+              premises(10, "Cerrado ", 1, file="Locales_202204.csv")]
+    books = [book(1, "  JAVA  in Action", 0), book(2, "Spark", 300), book(3, "Spark", 301, authors=())]
+    return write_tables(spark, folder, locales=census, books=books)

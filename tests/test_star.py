@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicstar.plans import integration, star, terraces
 from civicstar.sources.warehouse import Warehouse
-from tests.fixtures import licence, small_star, terrace, write_tables
+from tests.fixtures import licence, small_run, small_star, terrace, write_tables
 
 
 def _table_rows(wh: Warehouse, table: str):
@@ -120,3 +120,17 @@ def test_integrated_columns_and_cleaning(spark, scratch):
     assert "rotulo_x" in rows.columns and "rotulo_y" in rows.columns and "id_local" in rows.columns
     values = {r["desc_vial_edificio_x"] for r in rows.collect()}
     assert values == {"calle mayor"}
+
+
+def test_command_line_loads_and_reloads(spark, scratch, capsys):
+    from civicstar.__main__ import main
+
+    src = small_run(spark, f"{scratch}/src")
+    assert main(["--source", src, "--warehouse", f"{scratch}/wh"]) == 0
+    first = capsys.readouterr().out
+    assert "rows_loaded\tFact_Licencias_Terrazas\t5" in first
+    assert main(["--source", src, "--warehouse", f"{scratch}/wh"]) == 0
+    again = capsys.readouterr().out
+    assert "rows_loaded\tDim_Licencia\t0" in again and "rows_loaded\tFact_Licencias_Terrazas\t5" in again
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert star.fact_of(wh).count() == 5
