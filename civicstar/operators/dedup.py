@@ -1,20 +1,21 @@
 """Keyed deduplication that keeps each key's first line.
 
 "First" is explicit: the lowest value of an ordering (by default the line's
-``source_line``), never the order rows happen to arrive in.  The choice is an
-aggregate (``min_by``) grouped on the key, so Spark combines map-side before
-the shuffle: a key holding a third of all lines leaves each map task as one
-row.  Keys compare exactly, with NULL equal to NULL (grouping semantics).
+``source_line``), never the order rows happen to arrive in.  The choice is
+``row_number() == 1`` over a window partitioned by the key; Spark plans it
+with a partial ``WindowGroupLimit`` before the shuffle, so a key holding a
+third of all lines leaves each map task as one row.  Keys compare exactly,
+with NULL equal to NULL (window partitioning semantics).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_FIRST = "__first"
+_RANK = "__rank"
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("source_line",)) -> DataFrame:
@@ -24,11 +25,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("sour
     within a key for a reproducible choice (``source_file``, ``source_line``
     is).
     """
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias(_FIRST)
-    )
-    return picked.select(*[F.col(c) if c in keys else F.col(f"{_FIRST}.{c}").alias(c) for c in df.columns])
+    by_key = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
+    ranked = df.withColumn(_RANK, F.row_number().over(by_key))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def duplicate_audit(df: DataFrame, keys: Sequence[str], by: str = "source_file") -> DataFrame:
