@@ -134,3 +134,25 @@ def test_command_line_loads_and_reloads(spark, scratch, capsys):
     assert "rows_loaded\tDim_Licencia\t0" in again and "rows_loaded\tFact_Licencias_Terrazas\t5" in again
     wh = Warehouse(spark, f"{scratch}/wh")
     assert star.fact_of(wh).count() == 5
+
+
+def test_date_extension_keeps_stored_rows_and_is_idempotent(spark):
+    import datetime as dt
+
+    from civicstar.plans.licences import extend_date_dimension
+
+    d = dt.date
+    stored = spark.createDataFrame(
+        [(4, 1, 2, 2020, d(2020, 2, 1)), (9, 1, 2, 2020, d(2020, 2, 1)), (12, 3, 4, 2019, d(2019, 4, 3))],
+        "id_fecha long, dia int, mes int, anio int, fecha date")
+    dates = spark.createDataFrame([(d(2020, 2, 1),), (d(2021, 5, 5),), (None,), (d(2021, 5, 5),), (d(2018, 1, 1),)],
+                                  "fecha date")
+    once = extend_date_dimension(stored, dates)
+    rows = sorted(map(tuple, once.collect()))
+    assert rows[:3] == [(4, 1, 2, 2020, d(2020, 2, 1)), (9, 1, 2, 2020, d(2020, 2, 1)), (12, 3, 4, 2019, d(2019, 4, 3))]
+    added = rows[3:]
+    assert sorted(r[4] for r in added) == [d(2018, 1, 1), d(2021, 5, 5)]
+    assert all(r[0] > 12 for r in added) and len({r[0] for r in added}) == 2
+    assert (5, 5, 2021) in {(r[1], r[2], r[3]) for r in added}
+    twice = extend_date_dimension(once, dates)
+    assert sorted(map(tuple, twice.collect())) == rows
