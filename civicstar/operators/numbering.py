@@ -2,10 +2,10 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the ordering, sorted inside each
-partition, and frozen (checkpointed) so the sampled range bounds and the row
-positions cannot change on recomputation.  Each partition's row count is a
-tiny aggregate (one row per partition); its running sum gives the partition's
-offset, broadcast back to the rows.  The result equals a global ``row_number``
+partition, and frozen (written as Parquet with their positions) so the sampled
+range bounds and the row positions cannot change on recomputation.  Each
+partition's row count is a tiny aggregate (one row per partition); its running
+sum gives the partition's offset, joined back to the rows.  The result equals a global ``row_number``
 and does not depend on how the input was split.
 """
 
@@ -44,7 +44,9 @@ def _number_frozen(frozen: DataFrame, columns: list[str], id_col: str,
         "__p0",
         (F.sum("__n").over(Window.orderBy(_PART)) - F.col("__n")).alias("__off"),
     )
-    numbered = frozen.join(F.broadcast(offsets), part == F.col(_PART))
+    # One row per partition.  Not hinted: AQE broadcasts it when its runtime
+    # size is under the broadcast threshold, else joins it by partition id.
+    numbered = frozen.join(offsets, part == F.col(_PART))
     rank = F.col("__off") + (F.col(_POS) - F.col("__p0")) + F.lit(1)
     if group is not None:
         first = numbered.groupBy(group).agg(F.min(rank).alias("__first"))
