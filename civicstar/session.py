@@ -17,30 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    The SparkContext checkpoint folder is set to it when missing.  Only a local
-    session without the setting gets a private temporary folder; a cluster
-    session without it is an error, because a machine-local folder would not
-    survive the loss of an executor.
+    Falls back to the SparkContext's checkpoint folder.  Only a local session
+    without either gets a private temporary folder (one per application); a
+    cluster session without it is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    current = sc.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        if current:
-            root = current
-        elif sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="civicstar-checkpoints-")
-            spark.conf.set(_CHECKPOINT_KEY, root)
-        else:
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3, ...) before running civicstar jobs on a cluster"
             )
-    if not current:
-        sc.setCheckpointDir(root)
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="civicstar-work-")
+        root = _LOCAL_ROOTS[sc.applicationId]
     return root.rstrip("/")
 
 
