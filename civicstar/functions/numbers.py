@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # The guard matters because Spark's own cast also accepts '1d', 'inf', ...
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-_INTEGER_PATTERN = r"^[+-]?\d+$"
+_SIGNED_INTEGER = r"^[+-]?\d+$"
+_DIGITS = r"^\d+$"
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
@@ -36,10 +37,11 @@ def strict_decimal_comma(c: Column, name: str = "value") -> Column:
     ).otherwise(parsed)
 
 
-def integer_text(c: Column) -> Column:
-    """Text that is, after trimming, an optional sign and digits, as a bigint."""
+def integer_text(c: Column, signed: bool = True) -> Column:
+    """Text that is, after trimming, digits (with an optional sign when
+    ``signed``) as a bigint; leading zeros are dropped, anything else is NULL."""
     trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
-    return F.when(trimmed.rlike(_INTEGER_PATTERN), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(_SIGNED_INTEGER if signed else _DIGITS), trimmed.try_cast("bigint"))
 
 
 def log_scale(c: Column, sentinels: tuple = (0, -1)) -> Column:

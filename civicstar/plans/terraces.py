@@ -78,7 +78,10 @@ def parse_coordinates(df: DataFrame) -> DataFrame:
 
 
 def postal_code_number(df: DataFrame) -> DataFrame:
-    return df.withColumn("Cod_Postal", integer_text(F.col("Cod_Postal"))) if "Cod_Postal" in df.columns else df
+    """The postal code as a number when it is only digits (after trimming)."""
+    if "Cod_Postal" not in df.columns:
+        return df
+    return df.withColumn("Cod_Postal", integer_text(F.col("Cod_Postal"), signed=False))
 
 
 def normalise_terraces(lines: DataFrame, pruned: bool = False) -> DataFrame:

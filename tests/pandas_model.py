@@ -48,11 +48,11 @@ def lenient(v):
     return float(t.strip(" \t\n\x0b\f\r")) if NUMBER.match(t) else None
 
 
-def postal(v):
+def postal(v, signed=True):
     if v is None:
         return None
     t = v.strip()
-    return int(t) if re.fullmatch(r"[+-]?\d+", t) else None
+    return int(t) if re.fullmatch(r"[+-]?\d+" if signed else r"\d+", t) else None
 
 
 def day_first(v):
@@ -80,7 +80,7 @@ def terraces_normalised(folder):
     t = prune(tokens(read(folder, "terrazas").query("source_file == 'Terrazas_202104.csv'")))
     t = coords(t.copy())
     if "Cod_Postal" in t.columns:
-        t["Cod_Postal"] = t["Cod_Postal"].map(postal)
+        t["Cod_Postal"] = t["Cod_Postal"].map(lambda v: postal(v, signed=False))
     t["Superficie_ES"] = t["Superficie_ES"].map(lenient)
     t["Superficie_TO"] = t["Superficie_ES"] * 2
     t["ratio_superficie_id"] = [None if (a is None or np.isnan(a) or i == 0) else a / i

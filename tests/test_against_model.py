@@ -48,7 +48,7 @@ def test_premises_log_copy(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     loc = M.prune(M.tokens(M.read(path, "locales").query("source_file == 'Locales_202104.csv'")))
     loc = M.coords(loc.copy())
-    loc["Cod_Postal"] = loc["Cod_Postal"].map(M.postal)
+    loc["Cod_Postal"] = loc["Cod_Postal"].map(lambda v: M.postal(v, signed=False))
     for c in loc.columns:
         if c != "source_line" and c not in M.text_columns(loc) and c != "source_file":
             loc[c] = loc[c].map(lambda v: M.log_scale(None if v is None or v != v else v))
@@ -112,7 +112,7 @@ def test_typed_reads_and_log_copies(spark, data_root, folder):
         _same(job(spark, path), exp)
     t = M.prune(M.tokens(M.read(path, "terrazas").query("source_file == 'Terrazas_202104.csv'")))
     t = M.coords(t.copy())
-    t["Cod_Postal"] = t["Cod_Postal"].map(M.postal)
+    t["Cod_Postal"] = t["Cod_Postal"].map(lambda v: M.postal(v, signed=False))
     _same(terraces.terrace_log_normalised_copy(spark, path), _log_copy(t))
     lic = M.prune(M.tokens(M.read(path, "licencias").query("source_file == 'Licencias_Locales_202104.csv'")))
     lic = M.coords(lic.copy())

@@ -67,9 +67,11 @@ def test_null_tokens_exact(spark):
 
 
 def test_postal_code_number(spark):
-    df = one_col(spark, ["28001", " 007 ", "NA", "", "28 001", "+5", None])
+    df = one_col(spark, ["28001", " 007 ", "NA", "", "28 001", "+5", None, "-3"])
     got = [r[0] for r in df.select(integer_text(F.col("v"))).collect()]
-    assert got == [28001, 7, None, None, None, 5, None]
+    assert got == [28001, 7, None, None, None, 5, None, -3]
+    digits = [r[0] for r in df.select(integer_text(F.col("v"), signed=False)).collect()]
+    assert digits == [28001, 7, None, None, None, None, None, None]
 
 
 def test_stringify_nested_as_compact_json(spark):
