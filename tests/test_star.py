@@ -156,3 +156,21 @@ def test_date_extension_keeps_stored_rows_and_is_idempotent(spark):
     assert (5, 5, 2021) in {(r[1], r[2], r[3]) for r in added}
     twice = extend_date_dimension(once, dates)
     assert sorted(map(tuple, twice.collect())) == rows
+
+
+def test_full_run_loads_nothing_when_a_job_fails(spark, scratch):
+    from civicstar.plans.full_run import run_batch
+    from tests.fixtures import book, premises
+
+    # One licence line carries a date that is not a calendar day.
+    src = write_tables(
+        spark, f"{scratch}/src",
+        terrazas=[terrace(1, 10, "SOL", "10,5", 1)],
+        licencias=[licence(10, "A", "BAR", "31/02/2020", 1)],
+        locales=[premises(10, "Abierto", 1)],
+        books=[book(1, "Title", 10)],
+    )
+    wh = Warehouse(spark, f"{scratch}/wh")
+    with pytest.raises(Exception, match="unparseable date"):
+        run_batch(spark, src, wh).collect()
+    assert not any(wh.exists(t) for t in star.LOAD_ORDER)
