@@ -56,7 +56,10 @@ def clean_catalogue(lines: DataFrame) -> DataFrame:
 
 
 def catalogue_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned book catalogue."""
+    """The cleaned book catalogue: sparse columns dropped, unknown (zero) page
+    counts imputed with the truncated mean, ids renumbered 1..N in delivery
+    order, and every other column turned into lower-case, whitespace-collapsed
+    text (lists and structs as compact JSON, NULL as 'nan')."""
     return clean_catalogue(raw_lines(spark, source_dir, "books", tokens=False))
 
 

@@ -66,7 +66,8 @@ def integrate(terraces: DataFrame, licences: DataFrame, licence_rows: int | None
 
 
 def licences_terraces_integrated(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The integrated terrace-licence table of April 2021."""
+    """The integrated terrace-licence table of April 2021: every normalised
+    terrace with every kept licence of its premises, all text cleaned."""
     kept, n_lines = kept_licences(spark, source_dir)
     return integrate(terraces_normalised(spark, source_dir), kept, licence_rows=n_lines)
 

@@ -166,7 +166,10 @@ def kept_licences(spark: SparkSession, source_dir: str,
 
 
 def licences_deduplicated(spark: SparkSession, source_dir: str, report: bool = True) -> DataFrame:
-    """The April 2021 licence file typed, pruned and deduplicated.
+    """The April 2021 licence file typed, pruned and deduplicated: null tokens
+    as NULL, sparse columns dropped, coordinates and declaration dates typed (a
+    bad date fails the job), then each (premises, reference, sign) kept once
+    from its first line.
 
     With ``report`` the number of removed lines is logged (one small aggregate
     over the key columns).

@@ -104,7 +104,9 @@ def normalise_terraces(lines: DataFrame, pruned: bool = False) -> DataFrame:
 
 
 def terraces_normalised(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The normalised April 2021 terrace table."""
+    """The normalised April 2021 terrace table: null tokens as NULL, sparse
+    columns dropped, postal code, coordinates and declared area typed (a bad
+    area fails the job), total area and area per terrace id derived."""
     return normalise_terraces(raw_lines(spark, source_dir, "terrazas", TERRAZAS_FILE))
 
 
