@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from civicstar.functions.nulls import SOURCE_COLUMNS, nullify_tokens
 from civicstar.functions.numbers import log_scale
@@ -29,6 +29,7 @@ NULL_TOKENS_SQL = (
     "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', "
     "'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '1.#IND', '1.#QNAN')"
 )
+_SPACE_SQL = "[\\s\\x0b\\x1c-\\x1f\\x{85}\\p{Z}]"
 CLEAN_SQL = "trim(regexp_replace(lower(coalesce({0}, 'nan')), '[\\s\\x0b\\x1c-\\x1f\\x{{85}}\\p{{Z}}]+', ' ', 'g'))"
 KEEP_FIRST_LICENCES_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
@@ -58,6 +59,27 @@ def tokens_to_null_sql(columns: Iterable[str]) -> str:
     )
 
 
+def typed_select_sql(schema: StructType, postal_code: bool = True, source: bool = True) -> str:
+    """A DuckDB select list for a raw table: null tokens as NULL in text
+    columns and, with ``postal_code``, Cod_Postal as a signed whole number."""
+    items = []
+    for f in schema.fields:
+        name = f.name
+        if name in SOURCE_COLUMNS:
+            if source:
+                items.append(name)
+            continue
+        if not isinstance(f.dataType, StringType):
+            items.append(name)
+            continue
+        value = f"CASE WHEN {name} IN {NULL_TOKENS_SQL} THEN NULL ELSE {name} END"
+        if postal_code and name == "Cod_Postal":
+            trimmed = f"regexp_replace({value}, '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g')"
+            value = f"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END"
+        items.append(f"{value} AS {name}")
+    return ", ".join(items)
+
+
 # Last day covered by the April 2021 licence file.
 LICENCIAS_2021_CUTOFF = "2021-04-30"
 

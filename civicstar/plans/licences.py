@@ -27,7 +27,9 @@ from civicstar.plans.common import (
     raw_lines,
     without_source,
 )
+from civicstar.plans.common import typed_select_sql
 from civicstar.plans.terraces import parse_coordinates
+from civicstar.sources import schemas
 from civicstar.session import work_path
 from civicstar.sources.delimited import export_and_read_back
 from civicstar.sources.readers import read_extract, typed_read
@@ -134,6 +136,9 @@ FROM a JOIN b
 WHERE {CLEAN_SQL.format("a.desc_tipo_situacion_licencia")} <> {CLEAN_SQL.format("b.desc_tipo_situacion_licencia")}
 """
 
+# Raw licence lines with null tokens as NULL.
+LICENCIAS_TYPED_READ_SQL = f"SELECT {typed_select_sql(schemas.LICENCIAS)} FROM licencias"
+
 
 def licencias_typed_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw licence lines with null tokens as NULL; all other values as delivered."""

@@ -8,8 +8,25 @@ from pyspark.sql import functions as F
 
 from civicstar.functions.nulls import nullify_tokens
 from civicstar.operators.sets import consolidate
+from civicstar.plans.common import typed_select_sql
+from civicstar.sources import schemas
 from civicstar.sources.readers import read_extract, starts_with
 
+# Distinct rows of each source family's files, values as delivered except null
+# tokens (none for the catalogue), for DuckDB over the raw tables.
+LICENCE_SNAPSHOT_CONSOLIDATION_SQL = (
+    f"SELECT DISTINCT {typed_select_sql(schemas.LICENCIAS, postal_code=False, source=False)} "
+    "FROM licencias WHERE starts_with(source_file, 'Licencias_Locales')"
+)
+PREMISES_SNAPSHOT_CONSOLIDATION_SQL = (
+    f"SELECT DISTINCT {typed_select_sql(schemas.LOCALES, postal_code=False, source=False)} "
+    "FROM locales WHERE starts_with(source_file, 'Locales')"
+)
+TERRACE_SNAPSHOT_CONSOLIDATION_SQL = (
+    f"SELECT DISTINCT {typed_select_sql(schemas.TERRAZAS, postal_code=False, source=False)} "
+    "FROM terrazas WHERE starts_with(source_file, 'Terrazas')"
+)
+
 
 def family_lines(df: DataFrame, prefix: str) -> DataFrame:
     """Lines of every delivered file whose name starts with ``prefix``

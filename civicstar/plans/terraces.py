@@ -10,7 +10,15 @@ from civicstar.functions.numbers import integer_text, lenient_decimal_comma, str
 from civicstar.functions.text import clean_text
 from civicstar.operators.aggregates import extreme_group, sum_by
 from civicstar.operators.quality import drop_sparse_columns
-from civicstar.plans.common import CLEAN_SQL, TERRAZAS_FILE, log_normalised, raw_lines, tokens_to_null_sql
+from civicstar.plans.common import (
+    CLEAN_SQL,
+    TERRAZAS_FILE,
+    log_normalised,
+    raw_lines,
+    tokens_to_null_sql,
+    typed_select_sql,
+)
+from civicstar.sources import schemas
 from civicstar.sources.readers import typed_read
 
 COORDINATES = ("coordenada_x_local", "coordenada_y_local")
@@ -65,6 +73,9 @@ FROM lines WHERE desc_barrio_local IS NOT NULL
 GROUP BY 1
 """
 
+# Raw terrace lines with null tokens as NULL and the postal code as a number.
+TERRAZAS_TYPED_READ_SQL = f"SELECT {typed_select_sql(schemas.TERRAZAS)} FROM terrazas"
+
 
 def terrazas_typed_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw terrace lines: null tokens as NULL, postal code as a number."""

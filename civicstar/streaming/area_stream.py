@@ -21,6 +21,24 @@ from civicstar.sources.warehouse import path_exists
 
 EPOCH = "epoch"
 
+# The final totals equal the batch report over every terrace line.
+NEIGHBOURHOOD_AREA_STREAM_SQL = """
+SELECT desc_barrio_local,
+       coalesce(sum(2 * CAST(replace(area, ',', '.') AS DOUBLE)), 0.0) AS Superficie_TO
+FROM (
+  SELECT desc_barrio_local,
+         CASE WHEN Superficie_ES IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN',
+                                     '-nan', 'None', '<NA>', '#N/A', '#N/A N/A', '#NA', '-1.#IND',
+                                     '-1.#QNAN', '1.#IND', '1.#QNAN') THEN NULL
+              ELSE Superficie_ES END AS area
+  FROM terrazas
+  WHERE desc_barrio_local NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN',
+                                  '-nan', 'None', '<NA>', '#N/A', '#N/A N/A', '#NA', '-1.#IND',
+                                  '-1.#QNAN', '1.#IND', '1.#QNAN')
+)
+GROUP BY desc_barrio_local
+"""
+
 
 def running_area(lines: DataFrame) -> DataFrame:
     """Streaming-safe aggregate: sum of twice the declared area per exact
