@@ -116,3 +116,23 @@ def test_type_inference_after_null_tokens(spark):
     assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "double", "string", "string", "string"]
     assert [tuple(r) for r in typed.collect()] == [(7, 1.5, "x", None, "1d"), (-3, 2.0, "y", None, "2"),
                                                    (None, None, None, None, "3")]
+
+
+def test_family_prefix_is_case_sensitive_and_must_match(spark):
+    import pytest
+
+    from civicstar.plans.audits import family_files
+    from civicstar.plans.snapshots import consolidate_family
+
+    files = spark.createDataFrame(
+        [("Licencias_Locales_202104.csv", 3), ("Locales_202104.csv", 2), ("books.json", 1), ("Xbooks.json", 1)],
+        "source_file string, lines long")
+    got = sorted(map(tuple, family_files(files).collect()))
+    assert got == [("Licencias_Locales", "Licencias_Locales_202104.csv", 3),
+                   ("Locales", "Locales_202104.csv", 2), ("books", "books.json", 1)]
+    assert family_files(files, ("Books",)).count() == 0
+    lines = spark.createDataFrame([("a", "books.json", 1), ("a", "books.json", 2)],
+                                  "v string, source_file string, source_line long")
+    assert [tuple(r) for r in consolidate_family(lines, "books").collect()] == [("a",)]
+    with pytest.raises(ValueError, match="no delivered file starts with 'Books'"):
+        consolidate_family(lines, "Books")
