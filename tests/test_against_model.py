@@ -156,15 +156,28 @@ def test_profiles_and_consolidations(spark, data_root, folder):
         df = M.tokens(df[df.source_file.str.startswith(prefix)]) if tok else df
         exp = df.drop(columns=M.SOURCE).drop_duplicates()
         _same(job(spark, path), exp)
-    books = snapshots.catalogue_snapshot_consolidation(spark, path).toPandas()
+    got_books = sorted(json_key(r.asDict(recursive=True))
+                       for r in snapshots.catalogue_snapshot_consolidation(spark, path).collect())
     raw = M.read(path, "books").drop(columns=M.SOURCE)
-    keyed = raw.map(lambda v: json_key(v)).drop_duplicates()
-    assert len(books) == len(keyed)
+    want_books = sorted({json_key({c: M._plain(v) for c, v in row.items()}) for row in raw.to_dict("records")})
+    assert got_books == want_books
+
+
+def _scalar(v):
+    if isinstance(v, dict):
+        return {k: _scalar(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_scalar(x) for x in v]
+    if hasattr(v, "item") and not isinstance(v, (list, dict)):
+        v = v.item()
+    if isinstance(v, float):
+        return None if v != v else (int(v) if v.is_integer() else v)
+    return v
 
 
 def json_key(v):
     import json
-    return json.dumps(M._plain(v), sort_keys=True, default=str)
+    return json.dumps(_scalar(M._plain(v)), sort_keys=True, default=str)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
