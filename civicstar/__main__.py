@@ -1,7 +1,7 @@
 """Command line: run the whole batch load from extracts to a warehouse folder.
 
-    spark-submit --py-files civicstar.zip -m civicstar --source /data/extracts \\
-        --warehouse /data/warehouse
+    spark-submit --py-files civicstar.zip civicstar/__main__.py \\
+        --source /data/extracts --warehouse /data/warehouse
 
 or ``python -m civicstar ...`` with PySpark installed.  The run log (pruned
 columns and cells per file, duplicates removed, lines read, rows loaded) is
