@@ -19,6 +19,7 @@ from civicstar.llm import (
     exact_dedup,
     mixing,
     quality,
+    repeated_passages,
     sharding,
     simhash,
     token_files,
@@ -92,6 +93,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere."""
+    return repeated_passages.remove_repeated_passages(read(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    )
+
+
 def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place and checksum of every document in a token file, read back from it."""
     path = work_path(spark, "tokens")
