@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 def sum_by(df: DataFrame, key: str, value: Column | str, out: str) -> DataFrame:
     """Sum of ``value`` per non-null ``key``; NULL values are ignored and a group
-    whose values are all NULL totals 0.0."""
+    whose values are all NULL totals 0.0.
+
+    The group without a key is summed too and dropped afterwards, by its count:
+    a filter on the key would run first and let bad values on such rows pass.
+    """
     v = F.col(value) if isinstance(value, str) else value
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.coalesce(F.sum(v), F.lit(0.0)).cast("double").alias(out))
+        df.groupBy(key)
+        .agg(F.coalesce(F.sum(v), F.lit(0.0)).cast("double").alias(out), F.count(key).alias("__keyed"))
+        .where("__keyed > 0")
+        .drop("__keyed")
     )
 
 

@@ -2,14 +2,12 @@
 
 A many-to-many join on a key that holds a large share of one side (one market
 premises can hold a tenth of all licences; null-safe matching also turns every
-NULL key into one group) would put that whole group in one task.  The hot keys
-are found by a map-side-combined count on the large side, limited to keys that
-hold at least ``hot_fraction`` of its rows, so there are at most
-``1 / hot_fraction`` of them and broadcasting them is bounded.  Rows of a hot
-key are spread over several salt values on the large side (by a hash of the
-row, so a retried task assigns the same salts) and the other side's rows of
-that key are replicated once per salt.  Other keys use salt 0.  AQE's
-skew-join split remains on as a second line of defence.
+NULL key into one group) would put that whole group in one task.  So the rows
+of each key are counted on the large side, combined map-side, and a key with
+more than ``rows_per_split`` of them is spread over as many salt values as it
+takes (by a hash of the row, so a retried task assigns the same salts).  The
+other side's rows of that key are repeated once per salt.  Other keys use salt
+0.  The plan is the same for every size of input.
 """
 
 from __future__ import annotations
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 _SALT = "__salt"
 _SPLITS = "__splits"
 
-# A key is hot when it holds at least this many rows (and hot_fraction of all).
-DEFAULT_MIN_HOT_ROWS = 1_000_000
+# Rows of one key that a task should handle at most.
+ROWS_PER_SPLIT = 1_000_000
 
 
 def _key_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
@@ -36,25 +34,17 @@ def _key_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str
     return reduce(lambda a, b: a & b, terms)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = 0.01,
-             min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, rows_per_split: int = 1_000_000,
-             max_splits: int = 4096) -> DataFrame:
-    """Keys holding at least ``max(min_hot_rows, hot_fraction * rows)`` rows,
-    with the number of salt splits each should get.  At most
-    ``1 / hot_fraction`` rows."""
+def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Keys with more than ``rows_per_split`` rows and the number of salts each gets."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).scalar()
-    threshold = F.greatest(F.lit(min_hot_rows).cast("double"), total * F.lit(hot_fraction))
-    splits = F.least(F.lit(max_splits), F.ceil(F.col("__n") / F.lit(rows_per_split)))
-    return counts.where(F.col("__n") >= threshold).select(
-        *keys, F.greatest(F.lit(2), splits).cast("int").alias(_SPLITS)
-    )
+    splits = F.ceil(F.col("__n") / F.lit(rows_per_split)).cast("int")
+    return counts.where(F.col("__n") > rows_per_split).select(*keys, splits.alias(_SPLITS))
 
 
 def _tag(df: DataFrame, hot: DataFrame, keys: Sequence[str], replicate: bool) -> DataFrame:
     renamed = hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys], _SPLITS)
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"__hot_{k}"]) for k in keys])
-    tagged = df.join(F.broadcast(renamed), cond, "left").drop(*[f"__hot_{k}" for k in keys])
+    tagged = df.join(renamed, cond, "left").drop(*[f"__hot_{k}" for k in keys])
     splits = F.col(_SPLITS)
     zero = F.lit(0).cast("long")
     if replicate:
@@ -70,14 +60,15 @@ def _tag(df: DataFrame, hot: DataFrame, keys: Sequence[str], replicate: bool) ->
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
                        suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = True,
-                       salt_right: bool = False, **hot_options) -> DataFrame:
+                       salt_right: bool = False, counted: DataFrame | None = None,
+                       rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Join on ``on``; other names present on both sides get ``suffixes``.
 
     Output columns: the left columns in order (keys once), then the right
     non-key columns.  ``null_safe`` makes NULL keys match each other.  With
     ``salt_right`` (inner joins only) the hot keys of the right side are
-    salted as described in the module docstring; ``hot_options`` go to
-    :func:`hot_keys`.
+    salted as described in the module docstring.  Keys are counted on
+    ``counted``, if given: a cheaper frame with at least the rows of ``right``.
     """
     keys = list(on)
     common = (set(left.columns) & set(right.columns)) - set(keys)
@@ -93,7 +84,7 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str], how
     if salt_right:
         if how != "inner":
             raise ValueError("hot-key salting is only defined for inner joins")
-        hot = hot_keys(right, keys, **hot_options)
+        hot = hot_keys(right if counted is None else counted, keys, rows_per_split)
         lsel = _tag(lsel, hot, keys, replicate=True)
         hot_r = hot.select(*[F.col(k).alias(rkeys[k]) for k in keys], _SPLITS)
         rsel = _tag(rsel, hot_r, [rkeys[k] for k in keys], replicate=False)

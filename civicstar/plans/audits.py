@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from civicstar.functions.nulls import is_token
 from civicstar.functions.numbers import lenient_decimal_comma
-from civicstar.operators.quality import null_profile, pruning_audit
+from civicstar.operators.quality import drop_sparse_columns, null_profile, pruning_audit
+from civicstar.operators.sets import union_by_name
 from civicstar.plans.common import BOOKS_FILE, LICENCIAS_FILE, LOCALES_FILE, TERRAZAS_FILE
 from civicstar.sources.readers import FAMILY_PREFIXES, read_extract
 
@@ -138,3 +139,15 @@ def source_family_select(spark: SparkSession, source_dir: str) -> DataFrame:
     files = per_file.groupBy("source_file").agg(F.sum("lines").cast("bigint").alias("lines"))
     return family_files(files)
 
+
+def tables_without_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All lines of the four raw tables, each without its columns that are less
+    than half filled, stacked by column name.
+
+    Null tokens count as missing for that decision only; values stay as
+    delivered.  Catalogue text has no null tokens.
+    """
+    return union_by_name([
+        drop_sparse_columns(read_extract(spark, source_dir, table), tokens=table != "books")
+        for table in ("terrazas", "locales", "licencias", "books")
+    ])

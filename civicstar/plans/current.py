@@ -1,62 +1,46 @@
 """The current-licence table, maintained by merging licence files in order.
 
-Each delivered file is typed, reduced to its first line per licence key, and
-merged into the stored table: keys not yet present are inserted, present keys
-get the file's whole row, keys absent from the file keep their last row.
-Parquet has no in-place MERGE, so each merge writes the next version of the
-table (see :class:`civicstar.sources.warehouse.VersionedTable`).  Merging the
-same file again rewrites the same rows: a no-op in content.
+Each key of the table holds the row of the newest file that has the key: its
+first line there.  Files are as old as the yyyymm at the end of their names.
+All waiting files are merged in one pass, and the order in which files arrive
+does not matter, so applying any file again changes nothing.  Parquet has no
+in-place MERGE; each merge writes the next version of the table (see
+:class:`civicstar.sources.warehouse.VersionedTable`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicstar.operators.dedup import keep_first
-from civicstar.operators.joins import anti_join
 from civicstar.plans.common import LICENCE_KEY, raw_lines
 from civicstar.plans.licences import type_licences
 from civicstar.session import work_path
 from civicstar.sources.warehouse import VersionedTable
 
 
-def merge_by_key(current: DataFrame | None, incoming: DataFrame, keys=LICENCE_KEY) -> DataFrame:
-    """Rows of ``current`` whose key is not in ``incoming``, plus ``incoming``."""
-    if current is None:
-        return incoming
-    return anti_join(current, incoming, list(keys)).unionByName(incoming)
+def newest_rows(lines: DataFrame, keys=LICENCE_KEY) -> DataFrame:
+    """One row per key: the first line of the newest file that has the key."""
+    month = F.regexp_extract("source_file", r"(\d{6})(\.[^.]*)?$", 1)
+    by_key = Window.partitionBy(*keys).orderBy(month.desc(), F.col("source_file").desc(), "source_line")
+    return lines.withColumn("__rank", F.row_number().over(by_key)).where("__rank = 1").drop("__rank")
 
 
-def apply_file(table: VersionedTable, file_rows: DataFrame, keys=LICENCE_KEY) -> int:
-    """Merge one delivered file's typed lines into ``table``; returns the new version."""
-    incoming = keep_first(file_rows, list(keys), ("source_line",))
-    merged = merge_by_key(table.read(file_rows.schema), incoming, keys)
-    return table.write_next(merged.select(*file_rows.columns))
-
-
-def snapshot_order(files: list[str]) -> list[str]:
-    """File names sorted by the yyyymm at the end of their names."""
-    def yyyymm(name: str) -> str:
-        stem = name.rsplit(".", 1)[0]
-        return stem.rsplit("_", 1)[-1]
-
-    return sorted(files, key=lambda f: (yyyymm(f), f))
+def apply_lines(table: VersionedTable, lines: DataFrame, keys=LICENCE_KEY) -> int:
+    """Merge typed lines of any number of files into ``table``; returns the new version."""
+    current = table.read(lines.schema)
+    merged = lines if current is None else current.select(*lines.columns).union(lines)
+    return table.write_next(newest_rows(merged, keys))
 
 
 def current_licences(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Apply every delivered file of ``lines`` in snapshot order to the table at ``root``."""
+    """Apply every delivered file of ``lines`` to the table at ``root``."""
     table = VersionedTable(spark, root)
-    files = [r["source_file"] for r in lines.select("source_file").distinct().collect()]
-    for name in snapshot_order(files):
-        apply_file(table, lines.where(F.col("source_file") == F.lit(name)))
-    result = table.read(lines.schema)
-    if result is None:
-        return spark.createDataFrame([], lines.schema)
-    return result
+    apply_lines(table, lines)
+    return table.read(lines.schema)
 
 
 def current_licences_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current licence table after merging every licence file in order."""
+    """The current licence table after merging every licence file."""
     lines = type_licences(raw_lines(spark, source_dir, "licencias"))
     return current_licences(spark, lines, work_path(spark, "current-licences"))

@@ -80,7 +80,7 @@ def run_batch(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> Dat
     for name, df in jobs.items():
         _run(name, df)
 
-    integrated = integrate(normalised, kept, licence_rows=line_counts["licencias"])
+    integrated = integrate(normalised, kept)
     loaded = load_star(integrated, warehouse, batch_of(LICENCIAS_FILE)).rows_loaded
 
     lic_lines = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE).select("source_file", *LICENCE_KEY)

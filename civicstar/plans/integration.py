@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from civicstar.functions.text import clean_text
-from civicstar.operators.joins import DEFAULT_MIN_HOT_ROWS, anti_join, join_with_suffixes
-from civicstar.plans.common import KEEP_FIRST_LICENCES_SQL, TERRAZAS_FILE, raw_lines, without_source
+from civicstar.operators.joins import anti_join, join_with_suffixes
+from civicstar.plans.common import (
+    KEEP_FIRST_LICENCES_SQL,
+    LICENCIAS_FILE,
+    TERRAZAS_FILE,
+    raw_lines,
+    without_source,
+)
 from civicstar.plans.licences import kept_licences, licences_deduplicated
 from civicstar.plans.terraces import terraces_normalised
 
@@ -47,29 +53,28 @@ def clean_all_text(df: DataFrame, null_text: str = "nan") -> DataFrame:
     return df.withColumns(targets) if targets else df
 
 
-def integrate(terraces: DataFrame, licences: DataFrame, licence_rows: int | None = None,
-              **hot_options) -> DataFrame:
+def integrate(terraces: DataFrame, licences: DataFrame, licence_lines: DataFrame | None = None) -> DataFrame:
     """Every terrace joined to every kept licence of the same premises (NULL
-    matching NULL), shared names suffixed _x / _y, then all text cleaned.
+    matching NULL), with clean text, shared names suffixed _x / _y.
 
-    The licence side can hold one premises with a large share of its rows, so
-    its hot keys are salted (see :func:`civicstar.operators.joins.join_with_suffixes`).
-    ``licence_rows``, when known (an upper bound of the licence side), skips
-    the hot-key search if no key could reach the hot threshold.
+    Text is cleaned before the join, once per line instead of once per pair.
+    One premises can hold a large share of the licences, so hot premises are
+    salted (see :func:`civicstar.operators.joins.join_with_suffixes`).  They
+    are counted on ``licence_lines``, the lines as delivered, if given: that
+    takes one column and no deduplication.
     """
-    min_hot = hot_options.get("min_hot_rows", DEFAULT_MIN_HOT_ROWS)
-    salt = licence_rows is None or licence_rows >= min_hot
-    joined = join_with_suffixes(
-        without_source(terraces), without_source(licences), ["id_local"], salt_right=salt, **hot_options
+    return join_with_suffixes(
+        clean_all_text(without_source(terraces)), clean_all_text(without_source(licences)), ["id_local"],
+        salt_right=True, counted=licence_lines,
     )
-    return clean_all_text(joined)
 
 
 def licences_terraces_integrated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The integrated terrace-licence table of April 2021: every normalised
     terrace with every kept licence of its premises, all text cleaned."""
-    kept, n_lines = kept_licences(spark, source_dir)
-    return integrate(terraces_normalised(spark, source_dir), kept, licence_rows=n_lines)
+    kept, _ = kept_licences(spark, source_dir)
+    lines = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE)
+    return integrate(terraces_normalised(spark, source_dir), kept, lines)
 
 
 def fan_out(licences: DataFrame, terraces: DataFrame) -> DataFrame:

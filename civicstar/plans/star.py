@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from civicstar.functions.dates import date_parts
 from civicstar.operators.dimensions import assign_ids, members, missing_members, new_members, resolve
-from civicstar.plans.common import LICENCIAS_2022_FILE, LICENCIAS_FILE
+from civicstar.plans.common import LICENCIAS_2022_FILE, LICENCIAS_FILE, raw_lines
 from civicstar.plans.integration import integrate
 from civicstar.plans.licences import LICENCE_MEMBER, kept_licences
 from civicstar.plans.terraces import terraces_normalised
@@ -217,8 +217,9 @@ def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
 # --- inputs -----------------------------------------------------------------
 
 def integrated_batch(spark: SparkSession, source_dir: str, licence_file: str = LICENCIAS_FILE) -> DataFrame:
-    kept, n_lines = kept_licences(spark, source_dir, licence_file)
-    return integrate(terraces_normalised(spark, source_dir), kept, licence_rows=n_lines)
+    kept, _ = kept_licences(spark, source_dir, licence_file)
+    lines = raw_lines(spark, source_dir, "licencias", licence_file)
+    return integrate(terraces_normalised(spark, source_dir), kept, lines)
 
 
 def batch_of(file_name: str) -> str:

@@ -19,6 +19,18 @@ from civicstar.sources import schemas
 # Case-sensitive file-name prefixes naming the delivered source families.
 FAMILY_PREFIXES = ("Licencias_Locales", "Terrazas", "Locales", "books")
 
+# Files that a stream takes into one micro-batch.
+FILES_PER_BATCH = 1000
+
+
+def table_glob(source_dir: str, name: str) -> str:
+    """Path pattern of an extract for a stream.
+
+    File streams want a folder or a pattern; this one matches the extract
+    whether it is a single file or a folder of part files.
+    """
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
+
 
 def read_extract(spark: SparkSession, source_dir: str, name: str,
                  schema: StructType | None = None) -> DataFrame:

@@ -15,8 +15,10 @@ from pyspark.sql.types import StructType
 
 from civicstar.functions.nulls import null_if_token
 from civicstar.functions.numbers import strict_decimal_comma
+from civicstar.operators.aggregates import sum_by
 from civicstar.session import work_path
 from civicstar.sources import schemas
+from civicstar.sources.readers import FILES_PER_BATCH, table_glob
 from civicstar.sources.warehouse import path_exists
 
 EPOCH = "epoch"
@@ -45,17 +47,13 @@ def running_area(lines: DataFrame) -> DataFrame:
     neighbourhood text (NULL and null tokens left out)."""
     barrio = null_if_token(F.col("desc_barrio_local"))
     area = strict_decimal_comma(null_if_token(F.col("Superficie_ES")), "Superficie_ES")
-    return (
-        lines.select(barrio.alias("desc_barrio_local"), (area + area).alias("area"))
-        .where(F.col("desc_barrio_local").isNotNull())
-        .groupBy("desc_barrio_local")
-        .agg(F.coalesce(F.sum("area"), F.lit(0.0)).alias("Superficie_TO"))
-    )
+    parsed = lines.select(barrio.alias("desc_barrio_local"), (area + area).alias("area"))
+    return sum_by(parsed, "desc_barrio_local", "area", "Superficie_TO")
 
 
 def start_area_stream(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
                       path_glob: str | None = None, schema: StructType = schemas.TERRAZAS,
-                      files_per_batch: int = 1):
+                      files_per_batch: int = FILES_PER_BATCH):
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
@@ -83,7 +81,8 @@ def read_totals(spark: SparkSession, result_path: str) -> DataFrame:
     """The latest complete result of the stream."""
     if not path_exists(spark, result_path):
         return spark.createDataFrame([], "desc_barrio_local string, Superficie_TO double")
-    stored = spark.read.parquet(result_path)
+    # A batch without totals writes no file, so the schema is declared.
+    stored = spark.read.schema(f"desc_barrio_local string, Superficie_TO double, {EPOCH} long").parquet(result_path)
     latest = stored.agg(F.max(EPOCH)).scalar()
     return stored.where(F.col(EPOCH) == latest).select("desc_barrio_local", "Superficie_TO")
 
@@ -96,4 +95,4 @@ def stream_area(spark: SparkSession, landing: str, root: str, path_glob: str | N
 
 def neighbourhood_area_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivered terrace lines into running area totals per neighbourhood."""
-    return stream_area(spark, source_dir, work_path(spark, "area-stream"), "terrazas.parquet")
+    return stream_area(spark, table_glob(source_dir, "terrazas"), work_path(spark, "area-stream"))

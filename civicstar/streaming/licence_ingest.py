@@ -1,8 +1,9 @@
 """Ingest licence files as they land, into a table of licence versions.
 
-A file-source stream picks up each delivered file (``maxFilesPerTrigger`` 1,
-so a file arrives whole in one micro-batch).  Each batch is typed and reduced
-to the first line per (file, licence key) and written as partition
+A file-source stream picks up the files that have landed, many in one
+micro-batch.  Each batch is typed and reduced to the first line per (file,
+licence key); reading the table does so again, for delivered files whose lines
+came in several batches.  A batch is written as partition
 ``ingest_batch=<id>`` with dynamic overwrite.  The stream's checkpoint records
 which files each batch holds; a batch replayed after a restart rewrites its
 own partition, so no line is lost or counted twice.
@@ -20,6 +21,7 @@ from civicstar.plans.common import LICENCE_KEY
 from civicstar.plans.licences import type_licences
 from civicstar.session import work_path
 from civicstar.sources import schemas
+from civicstar.sources.readers import FILES_PER_BATCH, table_glob
 from civicstar.sources.warehouse import path_exists
 
 BATCH = "ingest_batch"
@@ -33,10 +35,11 @@ def licence_versions(batch: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, landing: str, versions_path: str, checkpoint: str,
-                 path_glob: str | None = None, schema: StructType = schemas.LICENCIAS):
+                 path_glob: str | None = None, schema: StructType = schemas.LICENCIAS,
+                 files_per_batch: int = FILES_PER_BATCH):
     """Start the ingest stream over the Parquet files landing in ``landing``;
     returns the running query (trigger: all available files, then stop)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     stream = reader.parquet(landing)
@@ -65,7 +68,8 @@ def read_versions(spark: SparkSession, versions_path: str,
     typed_schema = licence_versions(spark.createDataFrame([], schema)).schema
     if not path_exists(spark, versions_path):
         return spark.createDataFrame([], typed_schema)
-    stored = spark.read.parquet(versions_path).drop(BATCH)
+    # A batch without lines writes no file, so the schema is declared.
+    stored = spark.read.schema(typed_schema).parquet(versions_path)
     # A file split over several batches still yields its first line per key.
     return keep_first(stored, list(VERSION_KEY), ("source_line",)).select(*typed_schema.fieldNames())
 
@@ -80,4 +84,4 @@ def ingest_licence_files(spark: SparkSession, landing: str, root: str,
 
 def licence_file_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivered licence lines into the licence-versions table."""
-    return ingest_licence_files(spark, source_dir, work_path(spark, "licence-ingest"), "licencias.parquet")
+    return ingest_licence_files(spark, table_glob(source_dir, "licencias"), work_path(spark, "licence-ingest"))

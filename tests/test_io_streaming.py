@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from civicstar.plans import current, terraces
+from civicstar.plans import audits, current, terraces
 from civicstar.plans.licences import type_licences
 from civicstar.functions.nulls import nullify_tokens
 from civicstar.sources import schemas
@@ -74,8 +75,9 @@ def test_current_licences_merge_and_reapply(spark, scratch):
     assert got == {(1, "A"): ("L_202204.csv", 1), (2, "B"): ("L_202104.csv", 3), (3, "C"): ("L_202204.csv", 2)}
     table = current.VersionedTable(spark, f"{scratch}/cur")
     before = sorted(map(tuple, table.read().collect()), key=str)
-    current.apply_file(table, lines.where(F.col("source_file") == "L_202204.csv"))
-    assert sorted(map(tuple, table.read().collect()), key=str) == before
+    for name in ("L_202204.csv", "L_202104.csv"):
+        current.apply_lines(table, lines.where(F.col("source_file") == name))
+        assert sorted(map(tuple, table.read().collect()), key=str) == before
 
 
 def _write_landing(spark, folder, name, rows, schema):
@@ -134,3 +136,48 @@ def test_line_positions_exact_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 4200
     assert all(r["k"] == r["source_line"] for r in rows)
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "empty"])
+def test_streams_read_the_table_in_any_layout(spark, data_root, scratch, layout):
+    small = f"{data_root}/sf0.001"
+    source = small
+    if layout != "file":
+        source = f"{scratch}/tables"
+        for table in ("terrazas", "licencias"):
+            lines = spark.read.parquet(f"{small}/{table}.parquet")
+            lines = lines.where("source_line < 0") if layout == "empty" else lines.repartition(3)
+            lines.write.parquet(f"{source}/{table}.parquet")
+    got = area_stream.neighbourhood_area_stream(spark, source)
+    want = terraces.neighbourhood_area_report(spark, source)
+    assert {r[0]: round(r[1], 6) for r in got.collect()} == {r[0]: round(r[1], 6) for r in want.collect()}
+    versions = licence_ingest.licence_file_stream_ingest(spark, source)
+    raw = spark.read.parquet(f"{source}/licencias.parquet")
+    keys = nullify_tokens(raw).select("source_file", "id_local", "ref_licencia", "rotulo").distinct()
+    assert versions.count() == keys.count()
+    assert (got.count() > 0) == (layout != "empty")
+
+
+def test_bad_area_fails_without_a_neighbourhood(spark):
+    lines = spark.createDataFrame([terrace(1, 10, "SOL", "4", 1), terrace(2, 10, None, "doce", 2)], schemas.TERRAZAS)
+    with pytest.raises(Exception, match="Superficie_ES"):
+        terraces.area_report(lines).collect()
+    with pytest.raises(Exception, match="Superficie_ES"):
+        area_stream.running_area(lines).collect()
+
+
+def test_sparse_columns_go_table_by_table(spark, data_root):
+    source = f"{data_root}/odd"
+    got = audits.tables_without_sparse_columns(spark, source)
+    total = 0
+    for table in ("terrazas", "locales", "licencias", "books"):
+        raw = spark.read.parquet(f"{source}/{table}.parquet")
+        total += raw.count()
+        lines = raw if table == "books" else nullify_tokens(raw)
+        filled = lines.select([F.count(c).alias(c) for c in lines.columns]).first().asDict()
+        kept = [c for c in raw.columns if c.startswith("source_") or 2 * filled[c] >= raw.count()]
+        own = got.join(raw.select("source_file", "source_line"), ["source_file", "source_line"], "left_semi")
+        assert own.select(kept).exceptAll(raw.select(kept)).count() == 0
+        rest = [c for c in got.columns if c not in kept]
+        assert set(own.select([F.count(c) for c in rest]).first()) <= {0}
+    assert got.count() == total

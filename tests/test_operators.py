@@ -65,8 +65,7 @@ def test_salted_join_equals_plain_join(spark):
     left = spark.createDataFrame(left_rows, "id long, t string")
     right = spark.createDataFrame(right_rows, "id long, r long")
     plain = join_with_suffixes(left, right, ["id"])
-    salted = join_with_suffixes(left, right, ["id"], salt_right=True, min_hot_rows=1,
-                                hot_fraction=0.1, rows_per_split=50)
+    salted = join_with_suffixes(left, right, ["id"], salt_right=True, rows_per_split=50)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
     brute = [(a, t, r) for (a, t) in left_rows for (b, r) in right_rows if a == b]
     assert salted.count() == len(brute)
