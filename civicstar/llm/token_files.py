@@ -32,6 +32,8 @@ CHUNK_IDS = 1 << 18
 PLANES = 4
 #: Words whose ids a worker remembers; beyond that it starts afresh.
 _REMEMBERED = 700_000
+#: Bytes of text whose new words are tokenized together.
+_TOGETHER = 1 << 20
 
 
 class WordTokenizer:
@@ -47,14 +49,34 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        #: True for tokens that end a word.
+        self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         #: Ids of words seen before, as little-endian 32-bit integers.
         self.known: dict[bytes, bytes] = {}
 
     def _look_up(self, words: list[bytes]) -> None:
-        for some in batched(words, 10_000):
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+        """Tokenize new words: those of letters together, as one text whose
+        tokens tell where words end, all others one by one."""
+        letters, others = [], []
+        for word in words:
+            text = word.decode()
+            (letters if text.isalpha() else others).append(text)
+        for some in batched(letters, 10_000):
+            found = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(found[0].ids, "<u4")
+            ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            if len(ends) != len(some):  # lower case can part a word, as that of a dotted capital I
+                others += some
+                continue
+            data = ids.tobytes()
+            for word, a, b in zip(some, [0, *ends], ends):
+                self.known[word.encode()] = data[4 * a : 4 * b]
+        for some in batched(others, 10_000):
+            found = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
             for word, one in zip(some, found, strict=True):
-                self.known[word] = np.array(one.ids, "<u4").tobytes()
+                self.known[word.encode()] = np.array(one.ids, "<u4").tobytes()
 
     def learn(self, words: set[bytes]) -> None:
         """Make sure that the ids of all `words` are known."""
@@ -62,23 +84,33 @@ class WordTokenizer:
         if len(known) > _REMEMBERED:
             known.clear()
         stems = {}
-        for word in words:
-            if word not in known:
-                end = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else b""
-                stem = word[:-1] if end else word
-                stems[word] = (stem.lower() if stem.isalpha() else stem), end
+        for word in words.difference(known):
+            end = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else b""
+            stem = word[:-1] if end else word
+            stems[word] = (stem.lower() if stem.isalpha() else stem), end
         self._look_up([w for w in {part for pair in stems.values() for part in pair if part} if w not in known])
         for word, (stem, end) in stems.items():
             known[word] = known[stem] + known[end] if end else known[stem]
 
+    def encode_all(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit integers.  New words of
+        several texts are tokenized together."""
+        split, size = [], 0
+        for text in texts:
+            split.append(text.split())
+            size += len(text)
+            if size >= _TOGETHER:
+                yield from self._ids(split)
+                split, size = [], 0
+        yield from self._ids(split)
+
+    def _ids(self, split: list[list[bytes]]) -> Iterator[bytes]:
+        self.learn(set().union(*split))
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
+
     def encode(self, text: bytes) -> bytes:
-        """Ids of a text as little-endian 32-bit integers."""
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=2)
@@ -120,9 +152,10 @@ def write_token_file(
         own = word_tokenizer(definition.value)
         part, first, keys, found, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
-            for key, value in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+            texts = own.encode_all(value.as_py() or b"" for value in batch.column("text"))
+            for key, ids in zip(batch.column("doc_id"), texts, strict=True):
                 keys.append(key.as_py())
-                found.append(own.encode(value.as_py() or b"") + end)
+                found.append(ids + end)
                 size += len(found[-1]) // 4
                 if size >= CHUNK_IDS:
                     yield chunk(part, first, keys, found)
