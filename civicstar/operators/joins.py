@@ -58,6 +58,17 @@ def _tag(df: DataFrame, hot: DataFrame, keys: Sequence[str], replicate: bool) ->
     return tagged.withColumn(_SALT, salt).drop(_SPLITS)
 
 
+def suffixed(left: DataFrame, right: DataFrame, on: Sequence[str],
+             suffixes: tuple[str, str] = ("_x", "_y")) -> tuple[DataFrame, DataFrame]:
+    """Both frames with ``suffixes`` on the names they share, except the keys ``on``."""
+    common = (set(left.columns) & set(right.columns)) - set(on)
+
+    def renamed(df: DataFrame, suffix: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(c + suffix if c in common else c) for c in df.columns])
+
+    return renamed(left, suffixes[0]), renamed(right, suffixes[1])
+
+
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
                        suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = True,
                        salt_right: bool = False, counted: DataFrame | None = None,
@@ -71,14 +82,10 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str], how
     ``counted``, if given: a cheaper frame with at least the rows of ``right``.
     """
     keys = list(on)
-    common = (set(left.columns) & set(right.columns)) - set(keys)
-    lnames = {c: (c + suffixes[0] if c in common else c) for c in left.columns}
-    rnames = {c: (c + suffixes[1] if c in common else c) for c in right.columns if c not in keys}
     rkeys = {k: f"__r_{k}" for k in keys}
-
-    lsel = left.select(*[F.col(c).alias(lnames[c]) for c in left.columns])
-    rsel = right.select(*[F.col(k).alias(rkeys[k]) for k in keys],
-                        *[F.col(c).alias(n) for c, n in rnames.items()])
+    lsel, rsel = suffixed(left, right, keys, suffixes)
+    left_names, right_names = lsel.columns, [c for c in rsel.columns if c not in keys]
+    rsel = rsel.withColumnsRenamed(rkeys)
     pairs = [(k, rkeys[k]) for k in keys]
 
     if salt_right:
@@ -98,9 +105,9 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[str], how
     def left_col(c: str) -> Column:
         if c in keys and right_kept:
             return F.coalesce(F.col(c), F.col(rkeys[c])).alias(c)
-        return F.col(lnames[c])
+        return F.col(c)
 
-    return joined.select(*[left_col(c) for c in left.columns], *[F.col(n) for n in rnames.values()])
+    return joined.select(*[left_col(c) for c in left_names], *right_names)
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: bool = True,

@@ -22,14 +22,6 @@ _POS = "__pos"
 _PART = "__part"
 
 
-def _num_partitions(df: DataFrame) -> int:
-    """Range count: at least the shuffle setting, and at least as many ranges
-    as the input has partitions, so a range stays about one input split."""
-    conf = df.sparkSession.conf
-    configured = int(conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, configured, df.rdd.getNumPartitions())
-
-
 def _number_frozen(frozen: DataFrame, columns: list[str], id_col: str,
                    start: int | Column, group: str | None) -> DataFrame:
     """Turn frozen per-partition positions into global 1-based numbers."""
@@ -44,9 +36,9 @@ def _number_frozen(frozen: DataFrame, columns: list[str], id_col: str,
         "__p0",
         (F.sum("__n").over(Window.orderBy(_PART)) - F.col("__n")).alias("__off"),
     )
-    # One row per partition.  Not hinted: AQE broadcasts it when its runtime
-    # size is under the broadcast threshold, else joins it by partition id.
-    numbered = frozen.join(offsets, part == F.col(_PART))
+    # One row of three numbers per partition: always small enough to broadcast,
+    # so the rows are not shuffled again.
+    numbered = frozen.join(F.broadcast(offsets), part == F.col(_PART))
     rank = F.col("__off") + (F.col(_POS) - F.col("__p0")) + F.lit(1)
     if group is not None:
         first = numbered.groupBy(group).agg(F.min(rank).alias("__first"))
@@ -68,7 +60,7 @@ def sequential_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (
-        df.repartitionByRange(_num_partitions(df), *order_cols)
+        df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn(_POS, F.monotonically_increasing_id())
     )

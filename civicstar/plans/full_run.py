@@ -29,9 +29,9 @@ from civicstar.plans.common import (
     log_normalised,
     raw_lines,
 )
-from civicstar.plans.integration import integrate
+from civicstar.plans.integration import cleaned_sides
 from civicstar.plans.licences import deduplicate_licences, type_licences
-from civicstar.plans.star import batch_of, load_star
+from civicstar.plans.star import Batch, batch_of, load_star
 from civicstar.plans.terraces import parse_coordinates, postal_code_number
 from civicstar.session import freeze, work_path
 from civicstar.sources.readers import read_extract
@@ -80,8 +80,7 @@ def run_batch(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> Dat
     for name, df in jobs.items():
         _run(name, df)
 
-    integrated = integrate(normalised, kept)
-    loaded = load_star(integrated, warehouse, batch_of(LICENCIAS_FILE)).rows_loaded
+    loaded = load_star(Batch(*cleaned_sides(normalised, kept)), warehouse, batch_of(LICENCIAS_FILE)).rows_loaded
 
     lic_lines = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE).select("source_file", *LICENCE_KEY)
     dup_rows = duplicate_audit(lic_lines, LICENCE_KEY).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from civicstar.functions.text import clean_text
-from civicstar.operators.joins import anti_join, join_with_suffixes
+from civicstar.operators.joins import anti_join, join_with_suffixes, suffixed
 from civicstar.plans.common import (
     KEEP_FIRST_LICENCES_SQL,
     LICENCIAS_FILE,
@@ -53,6 +53,11 @@ def clean_all_text(df: DataFrame, null_text: str = "nan") -> DataFrame:
     return df.withColumns(targets) if targets else df
 
 
+def cleaned_sides(terraces: DataFrame, licences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both inputs of the integration with clean text, shared names suffixed _x / _y."""
+    return suffixed(clean_all_text(without_source(terraces)), clean_all_text(without_source(licences)), ["id_local"])
+
+
 def integrate(terraces: DataFrame, licences: DataFrame, licence_lines: DataFrame | None = None) -> DataFrame:
     """Every terrace joined to every kept licence of the same premises (NULL
     matching NULL), with clean text, shared names suffixed _x / _y.
@@ -63,10 +68,8 @@ def integrate(terraces: DataFrame, licences: DataFrame, licence_lines: DataFrame
     are counted on ``licence_lines``, the lines as delivered, if given: that
     takes one column and no deduplication.
     """
-    return join_with_suffixes(
-        clean_all_text(without_source(terraces)), clean_all_text(without_source(licences)), ["id_local"],
-        salt_right=True, counted=licence_lines,
-    )
+    left, right = cleaned_sides(terraces, licences)
+    return join_with_suffixes(left, right, ["id_local"], salt_right=True, counted=licence_lines)
 
 
 def licences_terraces_integrated(spark: SparkSession, source_dir: str) -> DataFrame:

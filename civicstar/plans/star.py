@@ -1,12 +1,17 @@
 """The terrace-licence star schema: dimensions, fact, and repeatable loads.
 
 A load runs in two phases.  First everything is computed and frozen to the
-shared checkpoint folder: the integrated rows, each dimension's new members
-(with ids above the stored ones) and the fact rows with their resolved ids.
-Freezing evaluates every strict parse, so a bad area or date fails the job
+shared checkpoint folder: the terraces and the licences, each dimension's new
+members (with ids above the stored ones) and the fact rows with their resolved
+ids.  Freezing evaluates every strict parse, so a bad area or date fails the job
 before anything is written; then every fact row must resolve all three
 surrogate ids.  Only then are the new members appended (dimensions first) and
-the fact written as its batch, replacing that batch's earlier rows.
+the fact written as its batch, replacing that batch's earlier rows.  The frozen
+copies are deleted when the load ends.
+
+A terrace repeats once per licence of its premises, so that join comes last:
+members are taken from terraces and licences that have a partner, ids are
+attached to each side, and only the fact's own columns are multiplied.
 
 Re-running a load, or restarting one that stopped between or during writes,
 finds the members already stored and appends only the missing ones, and the
@@ -19,21 +24,24 @@ import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.functions.dates import date_parts
 from civicstar.operators.dimensions import assign_ids, members, missing_members, new_members, resolve
-from civicstar.plans.common import LICENCIAS_2022_FILE, LICENCIAS_FILE, raw_lines
-from civicstar.plans.integration import integrate
+from civicstar.operators.joins import join_with_suffixes
+from civicstar.plans.common import LICENCIAS_2022_FILE, LICENCIAS_FILE
+from civicstar.plans.integration import cleaned_sides
 from civicstar.plans.licences import LICENCE_MEMBER, kept_licences
 from civicstar.plans.terraces import terraces_normalised
-from civicstar.session import freeze, work_path
+from civicstar.session import freeze, frozen_until_done, work_path
 from civicstar.sources.readers import read_extract
 from civicstar.sources.warehouse import FACT_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
+PREMISES = "id_local"  # the join key of terraces and licences
+
 # Stored members held under several ids, with the lowest id.
 STORED_DUPLICATE_MEMBERS_SQL = """
 SELECT 'Dim_Fecha' AS dimension, strftime(fecha, '%Y-%m-%d') AS member, count(*) AS ids, min(id_fecha) AS kept_id
@@ -112,7 +120,24 @@ class IntegrityError(RuntimeError):
     """Fact rows whose dimension members cannot be resolved."""
 
 
-def source_map(integrated: DataFrame, spec: DimensionSpec) -> dict[str, str]:
+@dataclass(frozen=True)
+class Batch:
+    """Terraces and kept licences of one delivery, cleaned but not yet joined."""
+
+    terraces: DataFrame
+    licences: DataFrame
+
+    @property
+    def columns(self) -> list[str]:
+        """Columns of the integrated rows."""
+        return [*self.terraces.columns, *(c for c in self.licences.columns if c != PREMISES)]
+
+    def pairs(self) -> DataFrame:
+        """The integrated rows: every terrace with every licence of its premises."""
+        return join_with_suffixes(self.terraces, self.licences, [PREMISES], salt_right=True)
+
+
+def source_map(integrated: Batch, spec: DimensionSpec) -> dict[str, str]:
     """Natural column -> the integrated column that feeds it."""
     out = {}
     for dst, candidates in spec.columns.items():
@@ -123,9 +148,37 @@ def source_map(integrated: DataFrame, spec: DimensionSpec) -> dict[str, str]:
     return out
 
 
-def dimension_candidates(integrated: DataFrame, spec: DimensionSpec) -> DataFrame:
+def freeze_matched(batch: Batch) -> Batch:
+    """The lines that have a partner on the other side, with the columns a load uses.
+
+    All lines are frozen with a mark and filtered afterwards, so that bad text
+    on a line without a partner fails the load too.
+    """
+    used = {PREMISES, *FACT_MEASURES.values()}
+    for spec in DIMENSIONS:
+        used.update(source_map(batch, spec).values())
+
+    def marked(rows: DataFrame, others: DataFrame) -> DataFrame:
+        rows = rows.select(*[c for c in rows.columns if c in used])
+        keys = others.select(F.col(PREMISES).alias("__partner")).distinct().withColumn("__matched", F.lit(True))
+        found = rows.join(keys, rows[PREMISES].eqNullSafe(keys["__partner"]), "left").drop("__partner")
+        return freeze(found)
+
+    licences = marked(batch.licences, batch.terraces)
+    terraces = marked(batch.terraces, licences)
+    return Batch(*(df.where("__matched").drop("__matched") for df in (terraces, licences)))
+
+
+def dimension_candidates(matched: Batch, spec: DimensionSpec) -> DataFrame:
     """Distinct members of a dimension among the integrated rows."""
-    return members(integrated, source_map(integrated, spec))
+    sources = source_map(matched, spec)
+    for side in (matched.terraces, matched.licences):
+        if set(sources.values()) <= set(side.columns):
+            return members(side, sources)
+    # Fed by both sides: join the distinct values of each premises, not its lines.
+    wanted = {PREMISES, *sources.values()}
+    sides = [df.select(*[c for c in df.columns if c in wanted]).distinct() for df in (matched.terraces, matched.licences)]
+    return members(Batch(*sides).pairs(), sources)
 
 
 def with_date_parts(df: DataFrame) -> DataFrame:
@@ -134,10 +187,10 @@ def with_date_parts(df: DataFrame) -> DataFrame:
                      parts["anio"].alias("anio"), "fecha")
 
 
-def stage_new_members(integrated: DataFrame, warehouse: Warehouse, spec: DimensionSpec) -> DataFrame:
+def stage_new_members(matched: Batch, warehouse: Warehouse, spec: DimensionSpec) -> DataFrame:
     """A dimension's members not yet stored, with ids above the stored ones, frozen."""
     stored = warehouse.read(spec.table)
-    fresh = new_members(dimension_candidates(integrated, spec), stored, spec.keys)
+    fresh = new_members(dimension_candidates(matched, spec), stored, spec.keys)
     if spec.id_col is not None:
         # dense_ids freezes the numbered members itself.
         fresh = assign_ids(fresh, stored, spec.keys, spec.id_col, key_order=False)
@@ -147,15 +200,23 @@ def stage_new_members(integrated: DataFrame, warehouse: Warehouse, spec: Dimensi
     return freeze(fresh.select(*[f.name for f in warehouse.tables[spec.table].fields]))
 
 
-def fact_rows(integrated: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_rows(matched: Batch, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows: the three surrogate ids resolved null-safely (lowest id per
     member), the natural keys and the measures.  Not deduplicated: a terrace
     repeats once per licence of its premises."""
-    rows = integrated
+    terraces, licences, both = matched.terraces, matched.licences, []
     for table in ("Dim_Fecha", "Dim_Ubicacion", "Dim_Licencia"):
         spec = SPECS[table]
-        key_map = {src: dst for dst, src in source_map(integrated, spec).items()}
-        rows = resolve(rows, dims[table], key_map, spec.id_col)
+        key_map = {src: dst for dst, src in source_map(matched, spec).items()}
+        if set(key_map) <= set(terraces.columns):
+            terraces = resolve(terraces, dims[table], key_map, spec.id_col)
+        elif set(key_map) <= set(licences.columns):
+            licences = resolve(licences, dims[table], key_map, spec.id_col)
+        else:
+            both.append((dims[table], key_map, spec.id_col))
+    rows = join_with_suffixes(terraces, licences, [PREMISES], salt_right=True, counted=matched.licences)
+    for dim, key_map, id_col in both:
+        rows = resolve(rows, dim, key_map, id_col)
     return rows.select(
         "id_fecha", "id_ubicacion", "id_licencia",
         *[F.col(src).alias(dst) for dst, src in FACT_MEASURES.items()],
@@ -167,19 +228,25 @@ class LoadResult:
     rows_loaded: dict[str, int]
 
 
-def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
+def load_star(batch: Batch, warehouse: Warehouse, batch_id: str,
               tables: tuple[str, ...] = LOAD_ORDER, stop_after: str | None = None) -> LoadResult:
-    """Load one batch of integrated rows into ``warehouse``.
+    """Load one batch into ``warehouse``.
 
-    ``tables`` limits the load to some tables (the fact needs all three
-    surrogate dimensions).  ``stop_after`` interrupts the load right after that
-    table is written, to exercise restarts.
+    ``tables`` limits the load to some tables.  A fact loaded without its
+    dimensions is checked against the stored ones: rows with a member that is
+    not stored stop the load.  ``stop_after`` interrupts the load right after
+    that table is written, to exercise restarts.
     """
-    integrated = freeze(integrated)
+    with frozen_until_done(warehouse.spark):
+        return _load(freeze_matched(batch), warehouse, batch_id, tables, stop_after)
+
+
+def _load(matched: Batch, warehouse: Warehouse, batch_id: str, tables: tuple[str, ...],
+          stop_after: str | None) -> LoadResult:
     staged: dict[str, DataFrame] = {}
     for table in LOAD_ORDER[:-1]:
         if table in tables:
-            staged[table] = stage_new_members(integrated, warehouse, SPECS[table])
+            staged[table] = stage_new_members(matched, warehouse, SPECS[table])
 
     fact = None
     if FACT_TABLE in tables:
@@ -187,7 +254,7 @@ def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
             t: warehouse.read(t).unionByName(staged[t]) if t in staged else warehouse.read(t)
             for t in ("Dim_Fecha", "Dim_Ubicacion", "Dim_Licencia")
         }
-        fact = freeze(fact_rows(integrated, full))
+        fact = freeze(fact_rows(matched, full))
         missing_id = F.col("id_fecha").isNull() | F.col("id_ubicacion").isNull() | F.col("id_licencia").isNull()
         check = fact.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(missing_id, 1)).alias("bad")).first()
         if check["bad"]:
@@ -216,10 +283,10 @@ def load_star(integrated: DataFrame, warehouse: Warehouse, batch_id: str,
 
 # --- inputs -----------------------------------------------------------------
 
-def integrated_batch(spark: SparkSession, source_dir: str, licence_file: str = LICENCIAS_FILE) -> DataFrame:
+def integrated_batch(spark: SparkSession, source_dir: str, licence_file: str = LICENCIAS_FILE) -> Batch:
+    """The April 2021 terraces and the kept licences of one delivered file."""
     kept, _ = kept_licences(spark, source_dir, licence_file)
-    lines = raw_lines(spark, source_dir, "licencias", licence_file)
-    return integrate(terraces_normalised(spark, source_dir), kept, lines)
+    return Batch(*cleaned_sides(terraces_normalised(spark, source_dir), kept))
 
 
 def batch_of(file_name: str) -> str:
@@ -361,26 +428,33 @@ def snapshot_star_update(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read("Dim_Licencia")
 
 
-def orphans(integrated: DataFrame, stored_fecha: DataFrame, stored_licencia: DataFrame) -> DataFrame:
+def orphans(batch: Batch, stored_fecha: DataFrame, stored_licencia: DataFrame) -> DataFrame:
     """Date and licence members the integrated rows need but the stored
     dimensions lack, with the number of rows lacking each.  A NULL date never
-    matches a stored date."""
-    dates = missing_members(integrated, stored_fecha, {"Fecha_Dec_Lic": "fecha"}, null_safe=False)
-    date_rows = dates.groupBy(
-        F.coalesce(F.date_format("Fecha_Dec_Lic", "yyyy-MM-dd"), F.lit("null")).alias("member")
-    ).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("Dim_Fecha").alias("dimension"), "member", "rows")
-    lic = missing_members(integrated, stored_licencia, {c: c for c in LICENCE_MEMBER}, null_safe=False)
-    lic_rows = lic.groupBy(
-        F.concat_ws("|", *[F.col(c) for c in LICENCE_MEMBER]).alias("member")
-    ).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("Dim_Licencia").alias("dimension"), "member", "rows")
-    return date_rows.unionByName(lic_rows)
+    matches a stored date.
+
+    Each licence counts once per terrace of its premises, so the rows of every
+    member are known without joining the lines.
+    """
+    uses = batch.terraces.groupBy(F.col(PREMISES).alias("__premises")).agg(F.count(F.lit(1)).alias("__uses"))
+    licences = batch.licences.select(PREMISES, "Fecha_Dec_Lic", *LICENCE_MEMBER)
+    counted = licences.join(uses, licences[PREMISES].eqNullSafe(uses["__premises"]))
+
+    def missing(dimension: str, stored: DataFrame, key_map: dict[str, str], member: Column) -> DataFrame:
+        needed = counted.groupBy(*key_map).agg(F.sum("__uses").alias("rows"))
+        absent = missing_members(needed, stored, key_map, null_safe=False)
+        return absent.groupBy(F.lit(dimension).alias("dimension"), member.alias("member")).agg(F.sum("rows").alias("rows"))
+
+    date_text = F.coalesce(F.date_format("Fecha_Dec_Lic", "yyyy-MM-dd"), F.lit("null"))
+    return missing("Dim_Fecha", stored_fecha, {"Fecha_Dec_Lic": "fecha"}, date_text).unionByName(
+        missing("Dim_Licencia", stored_licencia, {c: c for c in LICENCE_MEMBER}, F.concat_ws("|", *LICENCE_MEMBER))
+    )
 
 
 def fact_orphan_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Integrity gate against the stored dimensions: any row means no fact may be written."""
-    integrated = integrated_batch(spark, source_dir)
     return orphans(
-        integrated,
+        integrated_batch(spark, source_dir),
         read_extract(spark, source_dir, "stored_dim_fecha"),
         read_extract(spark, source_dir, "stored_dim_licencia"),
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,27 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/civicstar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that `freeze` has made inside each open `frozen_until_done` block.
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def frozen_until_done(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that `freeze` stores inside this block when it ends.
+
+    For jobs whose results are stored elsewhere by then.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder
     and read it back, cutting its lineage.
@@ -58,5 +81,7 @@ def freeze(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, "frozen")
+    for made in _SCOPES:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

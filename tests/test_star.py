@@ -38,7 +38,7 @@ def _by_member(wh: Warehouse):
 def test_small_star_counts(spark, scratch):
     src = small_star(spark, f"{scratch}/src")
     integrated = star.integrated_batch(spark, src)
-    assert integrated.count() == 5
+    assert integrated.pairs().count() == 5
     wh = Warehouse(spark, f"{scratch}/wh")
     loaded = star.load_star(integrated, wh, "202104").rows_loaded
     assert loaded == {"Dim_Fecha": 2, "Dim_Licencia": 3, "Dim_Ubicacion": 2, "Dim_Terraza": 3,
@@ -90,6 +90,47 @@ def test_stored_members_keep_their_ids(spark, scratch):
     assert 4 in fact_ids and 9 not in fact_ids
 
 
+def test_fact_waits_for_stored_members(spark, scratch):
+    batch = star.integrated_batch(spark, small_star(spark, f"{scratch}/src"))
+    wh = Warehouse(spark, f"{scratch}/wh")
+    surrogates = ("Dim_Fecha", "Dim_Licencia", "Dim_Ubicacion")
+    star.load_star(batch, wh, "202104", tables=surrogates)
+    lacking = wh.read("Dim_Licencia").where("ref_licencia <> 'b'")
+    partial = Warehouse(spark, f"{scratch}/partial")
+    for table in surrogates:
+        partial.seed(table, lacking if table == "Dim_Licencia" else wh.read(table))
+    assert star.orphans(batch, partial.read("Dim_Fecha"), partial.read("Dim_Licencia")).count() == 1
+    with pytest.raises(star.IntegrityError, match="2 fact rows"):
+        star.load_star(batch, partial, "202104", tables=("Fact_Licencias_Terrazas",))
+    assert not partial.exists("Fact_Licencias_Terrazas")
+    star.load_star(batch, wh, "202104", tables=("Fact_Licencias_Terrazas",))
+    assert star.fact_of(wh).count() == 5
+
+
+def test_bad_area_without_a_licence_writes_nothing(spark, scratch):
+    src = write_tables(spark, f"{scratch}/src",
+                       terrazas=[terrace(1, 10, "SOL", "12,5", 1), terrace(2, 99, "SOL", "doce", 2)],
+                       licencias=[licence(10, "A", "BAR", "01/02/2020", 1)])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    with pytest.raises(Exception, match="unparseable number"):
+        star.load_star(star.integrated_batch(spark, src), wh, "202104")
+    assert not any(wh.exists(t) for t in star.LOAD_ORDER)
+
+
+def test_load_leaves_no_frozen_copies(spark, scratch):
+    from civicstar.session import work_path
+    from civicstar.sources.warehouse import list_folders
+
+    def frozen():
+        work = work_path(spark, "any").rsplit("/", 1)[0]
+        return {f for f in list_folders(spark, work) if f.startswith("frozen-")}
+
+    before = frozen()
+    batch = star.integrated_batch(spark, small_star(spark, f"{scratch}/src"))
+    star.load_star(batch, Warehouse(spark, f"{scratch}/wh"), "202104")
+    assert frozen() == before
+
+
 def test_bad_area_writes_nothing(spark, scratch):
     src = write_tables(spark, f"{scratch}/src",
                        terrazas=[terrace(1, 10, "SOL", "12,5", 1), terrace(2, 10, "SOL", "doce", 2)],
