@@ -8,11 +8,14 @@ meaning after the scan is split across tasks.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from civicstar.functions.nulls import nullify_tokens
+from civicstar.functions.nulls import SOURCE_COLUMNS, nullify_tokens
 from civicstar.functions.numbers import integer_text
 from civicstar.sources import schemas
 
@@ -59,11 +62,30 @@ def typed_read(spark: SparkSession, source_dir: str, name: str,
     return df
 
 
+def _header(spark: SparkSession, file: str, sep: str, encoding: str) -> tuple[str, ...]:
+    """Column names in the first line of a delimited file; none if it is empty."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, encoding)
+        line = jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")], delimiter=sep), ())) if line else ()
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";",
                    encoding: str = "UTF-8", path_glob: str | None = None,
                    multi_line: bool = False) -> DataFrame:
     """Read header-first delimited files with a declared schema.
 
+    Values go to the column that their file's header names, whatever its
+    order; declared columns that a file lacks are NULL, and others are left
+    out.  Files with the same header are read together.  A file that names
+    none of the declared columns is an error.
+
     Doubled quotes are honoured; quoted line breaks need ``multi_line``, which
     makes each file one task (Spark cannot split such files), so it is off by
     default and large files are read in parallel splits.  ``latin-1`` is
@@ -71,36 +93,59 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     scan: ``source_file`` is the file name and ``source_line`` the record's
     1-based position in it (split start, then position within the split).
     """
-    data_fields = [f for f in schema.fields if f.name not in ("source_file", "source_line")]
+    fields = {f.name: f for f in schema.fields if f.name not in SOURCE_COLUMNS}
     enc = "ISO-8859-1" if encoding.lower().replace("_", "-") in ("latin-1", "latin1") else encoding
-    reader = (
-        spark.read.schema(StructType(data_fields))
-        .option("header", True)
-        .option("sep", sep)
-        .option("encoding", enc)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-    )
+    options = {"header": True, "sep": sep, "encoding": enc, "quote": '"', "escape": '"',
+               "multiLine": multi_line, "mode": "PERMISSIVE"}
     if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    df = reader.csv(path)
-    return _with_provenance(df)
+        options["pathGlobFilter"] = path_glob
+    listed = spark.read.schema(StructType(list(fields.values()))).options(**options).csv(path)
+    jvm = spark.sparkContext._jvm
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for uri in listed.inputFiles():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
+        layouts.setdefault(_header(spark, file, sep, enc), []).append(file)
+    layouts.pop((), None)
+    parts = []
+    for names, files in layouts.items():
+        if not fields.keys() & set(names):
+            raise ValueError(f"{files[0]} has none of the columns {', '.join(fields)}")
+        layout = StructType([fields.get(n, StructField(n, StringType())) for n in names])
+        lines = _located(spark.read.schema(layout).options(**options).csv(files))
+        values = [F.col(n) if n in names else F.lit(None).cast(f.dataType).alias(n) for n, f in fields.items()]
+        parts.append(lines.select(*values, *_PLACE))
+    return _numbered(reduce(DataFrame.unionByName, parts) if parts else _located(listed), list(fields))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType,
                     path_glob: str | None = None) -> DataFrame:
     """Read JSON Lines records with a declared schema and provenance columns."""
-    data_fields = [f for f in schema.fields if f.name not in ("source_file", "source_line")]
+    data_fields = [f for f in schema.fields if f.name not in SOURCE_COLUMNS]
     reader = spark.read.schema(StructType(data_fields))
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    return _with_provenance(reader.json(path))
+    lines = reader.json(path)
+    return _numbered(_located(lines), lines.columns)
+
 
+# A record's file, the start of its split in the file, and its order in the split.
+_PLACE = ("source_file", "__block", "__row")
 
-def _with_provenance(df: DataFrame) -> DataFrame:
-    """Add ``source_file`` and a 1-based ``source_line`` per file.
+
+def _located(df: DataFrame) -> DataFrame:
+    """Add the place of each record to a file scan."""
+    # The scan reports file names in percent encoding, where + is itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return df.select(
+        "*",
+        name.alias("source_file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__row"),
+    )
+
+
+def _numbered(located: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn places into ``source_file`` and a 1-based ``source_line`` per file.
 
     The scan gives each record its split's start offset and a position that
     increases within a task; together they follow file order.  Numbering by
@@ -108,14 +153,5 @@ def _with_provenance(df: DataFrame) -> DataFrame:
     """
     from civicstar.operators.numbering import sequential_ids
 
-    data_cols = df.columns
-    scanned = df.select(
-        "*",
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__row"),
-    )
-    numbered = sequential_ids(
-        scanned, ["source_file", "__block", "__row"], "source_line", group="source_file"
-    )
-    return numbered.select(*data_cols, "source_file", "source_line")
+    numbered = sequential_ids(located, list(_PLACE), "source_line", group="source_file")
+    return numbered.select(*columns, "source_file", "source_line")
