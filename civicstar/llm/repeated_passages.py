@@ -10,6 +10,9 @@ equal.  Neighbouring windows mostly share their block; together they form a
 stretch of text.  Where whole stretches are equal, all their windows are.
 Single windows are compared only where a block occurs in different stretches,
 which is where repeated passages begin and end.
+
+The jobs look for windows that occur once, as a count of one also tells where
+the window is.  All others repeat.
 """
 
 from __future__ import annotations
@@ -72,11 +75,15 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return first, last, hashes[smallest[first]].view(np.int64)
 
 
-def _texts(docs: DataFrame, text: str) -> DataFrame:
-    return with_row_id(docs).select(ROW, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    # In a struct, the id has the same plan wherever this frame is used, which
+    # lets Spark reuse the shuffle of the texts.
+    return with_row_id(docs).select(
+        ROW, F.struct(F.col(doc_id).alias("doc_id")).alias("key"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")
+    )
 
 
-def _find_stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
+def _find_stretches(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -84,56 +91,67 @@ def _find_stretches(docs: DataFrame, text: str, length: int) -> DataFrame:
                 first, last, block = stretches(data, length)
                 if len(first):
                     ends = (last + length).tolist()
-                    whole = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True)]
-                    columns = [pa.array(x) for x in (np.full(len(first), row), first.astype(np.int32), last.astype(np.int32), block, whole)]
+                    whole = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True))
+                    content = np.fromiter(whole, np.uint64, len(first)).view(np.int64)
+                    columns = [pa.array(x) for x in (np.full(len(first), row), first.astype(np.int32), (last - first).astype(np.int32), block, content)]
                     yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = [ROW, "first", "last", "block", "content"]
-    return _texts(docs, text).mapInArrow(run, f"{ROW} long, first int, last int, block long, content binary")
+    names = [ROW, "first", "more", "block", "content"]
+    return texts.select(ROW, "text").mapInArrow(run, f"{ROW} long, first int, more int, block long, content long")
 
 
-def _windows(docs: DataFrame, wanted: DataFrame, text: str, length: int) -> DataFrame:
+def _windows(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """One row per window of the `wanted` stretches."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for row, value, parts in zip(*(batch.column(k) for k in range(3)), strict=True):
+            for row, value, parts in zip(*(batch.column(k) for k in (ROW, "text", "parts")), strict=True):
                 data, rows = value.as_py(), parts.as_py()
-                starts = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in rows])
-                sizes = [p["last"] - p["first"] + 1 for p in rows]
+                starts = np.concatenate([p["first"] + np.arange(p["more"] + 1) for p in rows])
+                sizes = [p["more"] + 1 for p in rows]
                 found = np.fromiter((digest(data[s : s + length]) for s in starts.tolist()), np.uint64, len(starts))
                 columns = [
                     np.full(len(starts), row.as_py()),
                     starts.astype(np.int32),
-                    np.repeat([p["block"] for p in rows], sizes),
+                    np.repeat([p["block"] for p in rows], sizes).astype(np.int32),
                     found.view(np.int64),
                     np.repeat([p["known"] for p in rows], sizes),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     names = [ROW, "first", "block", "window", "known"]
-    parts = wanted.groupBy(ROW).agg(F.collect_list(F.struct("first", "last", "block", "known")).alias("parts"))
-    joined = _texts(docs, text).join(parts, ROW).select(ROW, "text", "parts")
-    return joined.mapInArrow(run, f"{ROW} long, first int, block long, window long, known boolean")
-
-
-def repeated_windows(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """`__row`, `first` and `last`: runs of window starts that also start elsewhere."""
-    found = freeze(_find_stretches(docs, text, length))
-    contents = found.groupBy("block", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct(ROW, "first", "last")).alias("one")
+    parts = wanted.groupBy(ROW).agg(F.collect_list(F.struct("first", "more", "block", "known")).alias("parts"))
+    # All columns of `texts` go in, so that Spark shuffles the texts once for
+    # this join and the final one.
+    joined = texts.join(parts, ROW)
+    return joined.mapInArrow(run, f"{ROW} long, first int, block int, window long, known boolean")
+
+
+def single_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """`__row`, `first` and `more`: windows that start nowhere else, and how many such follow."""
+    found = freeze(_find_stretches(texts, length))
+    place = [F.min(c).alias(c) for c in (ROW, "first", "more")]  # exact where the count is one
+    blocks = found.groupBy("block").agg(
+        F.count("*").alias("uses"), (F.min("content") < F.max("content")).alias("mixed"), *place
+    )
+    alone = F.col("uses") == 1
+    blocks = freeze(
+        blocks.where(alone | F.col("mixed")).select(
+            F.when(~alone, F.col("block")).alias("block"), *(F.when(alone, F.col(c)).alias(c) for c in (ROW, "first", "more"))
+        )
     )
-    blocks = found.groupBy("block").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = freeze(contents.join(blocks, "block"))
-    whole = found.join(shared.where("copies > 1").select("block", "content"), ["block", "content"], "left_semi")
     # One stretch stands for all that equal it; its windows are known to repeat.
-    unclear = shared.where("copies < uses").select("one.*", "block", (F.col("copies") > 1).alias("known"))
-    windows = freeze(_windows(docs, unclear, text, length))
-    repeated = windows.groupBy("block", "window").agg(F.count("*").alias("n"), F.bool_or("known").alias("any_known"))
-    repeated = repeated.where("n > 1 or any_known").select("block", "window")
-    single = windows.where("not known").join(repeated, ["block", "window"], "left_semi")
-    return whole.select(ROW, "first", "last").union(single.select(ROW, "first", F.col("first").alias("last")))
+    mixed = found.join(blocks.where("block IS NOT NULL").select("block"), "block", "left_semi")
+    contents = mixed.groupBy("block", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct(ROW, "first", "more")).alias("one")
+    )
+    windows = _windows(texts, contents.select("one.*", "block", (F.col("copies") > 1).alias("known")), length)
+    counted = windows.groupBy("block", "window").agg(
+        F.count("*").alias("n"), F.max("known").alias("known"), *place[:2]
+    )
+    single = counted.where("n = 1 AND NOT known").select(ROW, "first", F.lit(0).alias("more"))
+    return blocks.where("block IS NULL").select(ROW, "first", "more").union(single)
 
 
 def remove_repeated_passages(
@@ -152,10 +170,16 @@ def remove_repeated_passages(
             kept, sizes, removed, spans = [], [], [], []
             for value, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
                 data = value.as_py()
-                change = np.zeros(len(data) + 1, np.int64)
+                windows = max(0, len(data) - length + 1)
+                once = np.zeros(windows + 1, np.int64)
                 if runs.is_valid:
-                    np.add.at(change, runs.values.field("first").to_numpy(), 1)
-                    np.add.at(change, runs.values.field("last").to_numpy() + length, -1)
+                    first, more = (runs.values.field(k).to_numpy() for k in ("first", "more"))
+                    np.add.at(once, first, 1)
+                    np.add.at(once, first + more + 1, -1)
+                repeated = np.cumsum(once)[:windows] == 0
+                change = np.zeros(len(data) + 1, np.int64)
+                change[:windows] += repeated
+                change[len(data) + 1 - windows :] -= repeated
                 gone = np.cumsum(change) > 0
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
@@ -163,13 +187,11 @@ def remove_repeated_passages(
                 kept.append(np.frombuffer(data, np.uint8)[~gone[:-1]].tobytes())
             digests = [hashlib.sha256(k).hexdigest() for k in kept]
             columns = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in (sizes, removed, spans)), pa.array(digests, pa.string())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
+            yield pa.RecordBatch.from_arrays([batch.column(ROW), batch.column("key").field(0), *columns], names)
 
     names = [ROW, "doc_id", "kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    runs = repeated_windows(docs, text, length).groupBy(ROW).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    rows = with_row_id(docs).select(
-        ROW, F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")
-    )
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    rows = _texts(docs, text, doc_id)
+    runs = single_windows(rows, length).groupBy(ROW).agg(F.collect_list(F.struct("first", "more")).alias("runs"))
+    kind = rows.schema["key"].dataType["doc_id"].dataType.simpleString()
     schema = f"{ROW} long, doc_id {kind}, kept_text binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return rows.join(runs, ROW, "left").select(ROW, "doc_id", "text", "runs").mapInArrow(run, schema)
+    return rows.join(runs, ROW, "left").mapInArrow(run, schema)
