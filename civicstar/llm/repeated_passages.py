@@ -8,8 +8,10 @@ assigned to the smallest of the block hashes inside it.  Equal windows have the
 same smallest block, at the same place, so only windows of equal blocks can be
 equal.  Neighbouring windows mostly share their block; together they form a
 stretch of text.  Where whole stretches are equal, all their windows are.
-Single windows are compared only where a block occurs in different stretches,
-which is where repeated passages begin and end.
+Where a block occurs in different stretches, repeated passages begin or end.
+Such stretches are cut into pieces of a few windows, which are compared in the
+same way by the bytes that all windows of a piece share.  Only pieces that still
+differ around equal bytes are compared window by window.
 
 The jobs look for windows that occur once, as a count of one also tells where
 the window is.  All others repeat.
@@ -61,10 +63,10 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:count], behind[width - 1 : width - 1 + count])
 
 
-def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, last window and block hash of each stretch of a text."""
+def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, last window, place of the block and its hash, for each stretch of a text."""
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     size = length // 2
     hashes = block_hashes(data, size)
     # Of equal hashes the leftmost counts: the position is in the lower half.
@@ -72,7 +74,25 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     smallest = sliding_minimum(hashes & ~_POSITION | places, length - size + 1) & _POSITION
     first = np.concatenate([[0], np.flatnonzero(np.diff(smallest)) + 1])
     last = np.append(first[1:], len(smallest)) - 1
-    return first, last, hashes[smallest[first]].view(np.int64)
+    place = smallest[first].astype(np.int64)
+    return first, last, place, hashes[place].view(np.int64)
+
+
+def pieces(
+    first: np.ndarray, more: np.ndarray, place: np.ndarray, length: int, step: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut stretches at every `step` windows, counted from the place of their block.
+
+    Returns the number of the stretch, first window and last window of each
+    piece, and where the `length - step + 1` bytes start that its windows share.
+    Equal windows of equal blocks are in pieces that share equal bytes.
+    """
+    stretch = np.repeat(np.arange(len(first)), more + 1)
+    window = np.arange(len(stretch)) - np.repeat(np.cumsum(more + 1) - more - 1 - first, more + 1)
+    group = (place[stretch] - window) // step
+    begin = np.flatnonzero(np.diff(stretch, prepend=-1) | np.diff(group, prepend=group[0]))
+    end = np.append(begin[1:], len(stretch)) - 1
+    return stretch[begin], window[begin], window[end], place[stretch[begin]] - group[begin] * step
 
 
 def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -88,70 +108,93 @@ def _find_stretches(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for row, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = value.as_py()
-                first, last, block = stretches(data, length)
+                first, last, place, block = stretches(data, length)
                 if len(first):
                     ends = (last + length).tolist()
                     whole = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True))
                     content = np.fromiter(whole, np.uint64, len(first)).view(np.int64)
-                    columns = [pa.array(x) for x in (np.full(len(first), row), first.astype(np.int32), (last - first).astype(np.int32), block, content)]
+                    spans = (x.astype(np.int32) for x in (first, last - first, place - first))
+                    columns = [pa.array(x) for x in (np.full(len(first), row), *spans, block, content)]
                     yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = [ROW, "first", "more", "block", "content"]
-    return texts.select(ROW, "text").mapInArrow(run, f"{ROW} long, first int, more int, block long, content long")
+    names = [ROW, "first", "more", "ahead", "block", "content"]
+    return texts.select(ROW, "text").mapInArrow(
+        run, f"{ROW} long, first int, more int, ahead int, block long, content long"
+    )
+
 
+def _cut(texts: DataFrame, wanted: DataFrame, length: int, step: int) -> DataFrame:
+    """The `wanted` stretches in pieces of up to `step` windows.
 
-def _windows(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """One row per window of the `wanted` stretches."""
+    `block` is the hash of the bytes that the windows of a piece share, `content`
+    that of all its bytes.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for row, value, parts in zip(*(batch.column(k) for k in (ROW, "text", "parts")), strict=True):
-                data, rows = value.as_py(), parts.as_py()
-                starts = np.concatenate([p["first"] + np.arange(p["more"] + 1) for p in rows])
-                sizes = [p["more"] + 1 for p in rows]
-                found = np.fromiter((digest(data[s : s + length]) for s in starts.tolist()), np.uint64, len(starts))
+                data = value.as_py()
+                first, more, ahead = (parts.values.field(k).to_numpy().astype(np.int64) for k in ("first", "more", "ahead"))
+                known = parts.values.field("known").to_numpy(zero_copy_only=False)
+                part, start, last, shared = pieces(first, more, first + ahead, length, step)
+                inner = (digest(data[a : a + length - step + 1], 1) for a in shared.tolist())
+                whole = (digest(data[a : b + length]) for a, b in zip(start.tolist(), last.tolist(), strict=True))
                 columns = [
-                    np.full(len(starts), row.as_py()),
-                    starts.astype(np.int32),
-                    np.repeat([p["block"] for p in rows], sizes).astype(np.int32),
-                    found.view(np.int64),
-                    np.repeat([p["known"] for p in rows], sizes),
+                    np.full(len(start), row.as_py()),
+                    start.astype(np.int32),
+                    (last - start).astype(np.int32),
+                    *(np.fromiter(h, np.uint64, len(start)).view(np.int64) for h in (inner, whole)),
+                    known[part],
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    names = [ROW, "first", "block", "window", "known"]
-    parts = wanted.groupBy(ROW).agg(F.collect_list(F.struct("first", "more", "block", "known")).alias("parts"))
+    names = [ROW, "first", "more", "block", "content", "known"]
+    parts = wanted.groupBy(ROW).agg(F.collect_list(F.struct("first", "more", "ahead", "known")).alias("parts"))
     # All columns of `texts` go in, so that Spark shuffles the texts once for
-    # this join and the final one.
+    # these joins and the final one.
     joined = texts.join(parts, ROW)
-    return joined.mapInArrow(run, f"{ROW} long, first int, block int, window long, known boolean")
+    return joined.mapInArrow(run, f"{ROW} long, first int, more int, block long, content long, known boolean")
 
 
 def single_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """`__row`, `first` and `more`: windows that start nowhere else, and how many such follow."""
     found = freeze(_find_stretches(texts, length))
-    place = [F.min(c).alias(c) for c in (ROW, "first", "more")]  # exact where the count is one
+    spot = [ROW, "first", "more"]
+    place = [F.min(c).alias(c) for c in spot]  # exact where the count is one
     blocks = found.groupBy("block").agg(
         F.count("*").alias("uses"), (F.min("content") < F.max("content")).alias("mixed"), *place
     )
     alone = F.col("uses") == 1
     blocks = freeze(
         blocks.where(alone | F.col("mixed")).select(
-            F.when(~alone, F.col("block")).alias("block"), *(F.when(alone, F.col(c)).alias(c) for c in (ROW, "first", "more"))
+            F.when(~alone, F.col("block")).alias("block"), *(F.when(alone, F.col(c)).alias(c) for c in spot)
         )
     )
     # One stretch stands for all that equal it; its windows are known to repeat.
     mixed = found.join(blocks.where("block IS NOT NULL").select("block"), "block", "left_semi")
     contents = mixed.groupBy("block", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct(ROW, "first", "more")).alias("one")
+        F.count("*").alias("copies"), F.min(F.struct(*spot, "ahead")).alias("one")
+    )
+    wanted = contents.select("one.*", (F.col("copies") > 1).alias("known"))
+    # The same again for pieces of these stretches.
+    kinds = (
+        _cut(texts, wanted, length, max(1, length // 25))
+        .groupBy("block", "content")
+        .agg((F.max("known") | (F.count("*") > 1)).alias("known"), F.min(F.struct(*spot)).alias("one"))
+        .select("block", "known", "one.*")
+    )
+    shared = kinds.groupBy("block").agg(F.count("*").alias("kinds"), F.max("known").alias("known"), *place)
+    single = shared.where("kinds = 1 AND NOT known").select(spot)
+    wanted = kinds.join(shared.where("kinds > 1").select("block"), "block", "left_semi")
+    windows = _cut(texts, wanted.withColumn("ahead", F.lit(0)), length, 1).groupBy("block", "content").agg(
+        F.count("*").alias("n"), F.max("known").alias("known"), *place
     )
-    windows = _windows(texts, contents.select("one.*", "block", (F.col("copies") > 1).alias("known")), length)
-    counted = windows.groupBy("block", "window").agg(
-        F.count("*").alias("n"), F.max("known").alias("known"), *place[:2]
+    return (
+        blocks.where("block IS NULL").select(spot)
+        .union(single)
+        .union(windows.where("n = 1 AND NOT known").select(spot))
     )
-    single = counted.where("n = 1 AND NOT known").select(ROW, "first", F.lit(0).alias("more"))
-    return blocks.where("block IS NULL").select(ROW, "first", "more").union(single)
 
 
 def remove_repeated_passages(

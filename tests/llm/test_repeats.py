@@ -36,7 +36,7 @@ def test_sliding_minimum():
         assert passages.sliding_minimum(values, width).tolist() == want
 
 
-@pytest.mark.parametrize("length", [2, 9, 40, 400])
+@pytest.mark.parametrize("length", [2, 9, 100, 400])
 def test_repeats_are_those_of_all_windows(spark, length):
     rng = random.Random(length)
     letters = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
