@@ -166,13 +166,23 @@ def single_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.count("*").alias("uses"), (F.min("content") < F.max("content")).alias("mixed"), *place
     )
     alone = F.col("uses") == 1
+    # At most 1000 blocks can each hold over a thousandth of the stretches.
+    common = F.col("uses") > found.count() // 1000 + 1
     blocks = freeze(
-        blocks.where(alone | F.col("mixed")).select(
-            F.when(~alone, F.col("block")).alias("block"), *(F.when(alone, F.col(c)).alias(c) for c in spot)
+        blocks.where(alone | common | F.col("mixed")).select(
+            F.when(~alone, F.col("block")).alias("block"),
+            F.when(~alone, common).alias("common"),
+            F.when(~alone, F.col("mixed")).alias("mixed"),
+            *(F.when(alone, F.col(c)).alias(c) for c in spot),
         )
     )
+    # Common blocks are broadcast, so that none sends all its stretches to one task.
+    often = blocks.where("common").select("block", "mixed")
+    rare = blocks.where("mixed AND NOT common").select("block")
+    mixed = found.join(F.broadcast(often.where("mixed")), "block", "left_semi").union(
+        found.join(F.broadcast(often), "block", "left_anti").join(rare, "block", "left_semi")
+    )
     # One stretch stands for all that equal it; its windows are known to repeat.
-    mixed = found.join(blocks.where("block IS NOT NULL").select("block"), "block", "left_semi")
     contents = mixed.groupBy("block", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct(*spot, "ahead")).alias("one")
     )
