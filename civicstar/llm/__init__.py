@@ -3,6 +3,6 @@ mixing, sharding, tokens and chat transcripts.
 
 Every operator takes a DataFrame and column names.  Rows are told apart by
 their position in the stored table (`rows.with_row_id`), so repeated or null
-document ids are harmless; the input must therefore be a table read from
-storage, not the unsaved result of a shuffle.
+document ids are harmless.  An input that is not a table of Parquet files is
+stored as one first.
 """

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstar.llm.rows import ROW, ascii_lower, with_row_id
+from civicstar.llm.rows import ROW, ascii_lower, stored, with_row_id
 from civicstar.session import freeze
 
 BLOCK_BYTES = 65536
@@ -125,5 +125,6 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of `docs` that `exact_duplicates` keeps, with their columns."""
+    docs = stored(docs)
     kept = exact_duplicates(docs, text, doc_id).where("kept").select(ROW)
     return with_row_id(docs).join(kept, ROW, "left_semi").drop(ROW)

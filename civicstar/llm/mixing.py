@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicstar.llm.rows import ROW, running_total, with_row_id, word_count
+from civicstar.llm.rows import ROW, running_total, stored, with_row_id, word_count
 from civicstar.session import freeze
 
 WEIGHTS = (5, 2, 1)
@@ -100,6 +100,7 @@ def plan_mixture(
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """The mixture itself: the rows of `docs`, repeated as planned, sorted by
     virtual finish time over all partitions."""
+    docs = stored(docs)
     plan = plan_mixture(docs, text, source, doc_id).where("copies > 0")
     times = plan.select(
         ROW,

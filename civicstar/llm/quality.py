@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstar.llm.rows import ROW, with_row_id
+from civicstar.llm.rows import ROW, stored, with_row_id
 
 #: Labelled documents that the trees are fitted to, at most; they are drawn by a hash of their ids.
 TRAINING_ROWS = 20_000
@@ -212,5 +212,6 @@ def score_quality(docs: DataFrame, model: Trees, text: str = "text", doc_id: str
 
 def drop_low_quality(docs: DataFrame, model: Trees, least: float = 0.5, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of `docs` that score `least` or more, with their columns."""
+    docs = stored(docs)
     kept = score_quality(docs, model, text, doc_id).where(F.col("score") >= least).select(ROW)
     return with_row_id(docs).join(kept, ROW, "left_semi").drop(ROW)

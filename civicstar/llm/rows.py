@@ -8,6 +8,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicstar.session import freeze
+
 ROW = "__row"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: A word is a run of characters other than the space and the five ASCII
@@ -15,9 +17,51 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _parquet_files(df: DataFrame) -> list[str] | None:
+    """The files of a frame that only selects from Parquet files; None for others."""
+    plan = df._jdf.queryExecution().analyzed()
+    if not plan.deterministic():
+        return None
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or not plan.toString().endswith("] parquet\n"):
+        return None
+    files = sorted(plan.relation().location().inputFiles())
+    # A file that is read twice gives two rows for each place in it.
+    return files if len(set(files)) == len(files) else None
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` if it only selects from Parquet files, else a stored copy of it.
+
+    `with_row_id` gives the result the same ids each time.
+    """
+    return df if _parquet_files(df) is not None else freeze(df)
+
+
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Add `__row`, unique per row and the same whenever the stored table is read."""
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    """Add `__row`, unique per row: the number of its file and its place in there.
+
+    Neither depends on how Spark splits the files into tasks, which changes with
+    the number of cores.  So a table has the same ids whenever it is read.  Other
+    frames are stored first; to number one twice, pass it through `stored` before.
+    """
+    df = stored(df)
+    # The two sources of paths write an empty host differently.
+    path = lambda column: F.replace(column, F.lit(":///"), F.lit(":/"))
+    listed = F.lit(_parquet_files(df)).cast("array<string>")
+    files = df.sparkSession.range(1).select(F.posexplode(listed).alias("__file", "__listed"))
+    place = df.metadataColumn("_metadata")
+    placed = df.withColumns({"__path": path(place["file_path"]), "__index": place["row_index"]})
+    missing = F.raise_error(F.concat(F.lit("File not listed: "), "__path")).cast("long")
+    row = F.shiftleft(F.col("__file").cast("long"), 40) + F.col("__index")
+    return (
+        placed.join(F.broadcast(files), F.col("__path") == path(F.col("__listed")), "left")
+        # The last value is never reached.  It makes the column non-nullable: joins then
+        # need no null filters, which would keep Spark from sharing shuffles between them.
+        .withColumn(ROW, F.coalesce(row, missing, F.lit(-1)))
+        .drop("__path", "__index", "__file", "__listed")
+    )
 
 
 def ascii_lower(text: Column) -> Column:

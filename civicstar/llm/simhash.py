@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstar.llm.components import connected_components
-from civicstar.llm.rows import ROW, with_row_id
+from civicstar.llm.rows import ROW, stored, with_row_id
 from civicstar.session import freeze
 
 _SEED = 42
@@ -222,5 +222,6 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps, with their columns."""
+    docs = stored(docs)
     kept = near_duplicates(docs, text=text, doc_id=doc_id).where("kept").select(ROW)
     return with_row_id(docs).join(kept, ROW, "left_semi").drop(ROW)
