@@ -7,7 +7,8 @@ vector also looks into the cells next nearest to it.  Every pair that meets is
 checked by its cosine in double precision.
 
 With the defaults, vectors of 64 dimensions with a cosine of exactly 0.98 miss
-each other about once in 20,000 pairs, closer ones less often.
+each other about once in 20,000 pairs, closer ones less often.  The projection
+keeps more of shorter vectors, so their cells are made larger by as much.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from civicstar.session import freeze
 TABLES = 4
 #: Cells that a vector looks into besides its own.
 PROBES = 16
-#: Length of a projected unit vector if nothing were lost; larger means smaller cells.
+#: Length of a projected unit vector of 64 or more dimensions if nothing were
+#: lost; larger means smaller cells.
 SCALE = 8.0
 
 
@@ -75,6 +77,8 @@ def unit_vectors(column: pa.ListArray) -> np.ndarray:
 
 def lattice_cells(x: np.ndarray, table: int, probes: int, scale: float) -> np.ndarray:
     """Own cell and the `probes` next nearest ones, per row of unit vectors."""
+    # Of `size` dimensions, the projection keeps 8 / size of a squared distance, at most all.
+    scale *= min(1.0, np.sqrt(max(8, x.shape[1]) / 64))
     directions = np.random.default_rng([table, x.shape[1]]).normal(size=(max(8, x.shape[1]), 8))
     y = x @ (np.linalg.qr(directions)[0] * scale)[: x.shape[1]]
     home, steps = nearest_point(y), shortest_vectors()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from civicstar.llm import chat, embedding_dedup, simhash
@@ -85,6 +86,20 @@ def test_lattice_points_are_the_nearest():
     assert (((x - home) ** 2).sum(axis=1)[:, None] <= ((x[:, None] - around) ** 2).sum(axis=2) + 1e-9).all()
 
 
+@pytest.mark.parametrize("size", [3, 8, 16, 32, 64])
+def test_near_vectors_of_any_length_meet(size):
+    rng = np.random.default_rng(size)
+    x, y = rng.normal(size=(2, 10_000, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.98 * x + np.sqrt(1 - 0.98**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    met = np.zeros(len(x), bool)
+    for table in range(embedding_dedup.TABLES):
+        a, b = (embedding_dedup.lattice_cells(v, table, embedding_dedup.PROBES, embedding_dedup.SCALE) for v in (x, y))
+        met |= (a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1)
+    assert (~met).sum() <= 5
+
+
 def test_near_embeddings(spark):
     rng = np.random.default_rng(5)
     rows, centre = [], rng.normal(size=(12, 32))
