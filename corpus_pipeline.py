@@ -1,13 +1,15 @@
 """From raw documents to tokens: a training corpus in five stages.
 
 Each stage takes the documents that the one before it kept and returns a table
-of the same columns; the last adds the tokens.  `run` stores the result of each
-stage in the shared work folder, so a lost executor costs one stage at most.
+of the same columns; the last adds the tokens and a checksum of the text that
+they decode to.  `run` stores the result of each stage in the shared work
+folder, so a lost executor costs one stage at most.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicstar.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from civicstar.llm.queries import read, tokenizer_file
@@ -35,8 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the tokens of every text."""
-    return byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    """Add the tokens of every text, and `decoded_sha256` of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
@@ -44,7 +48,7 @@ STAGES = [
     ("exact dedup", drop_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("mixing sources to target weights", mix_sources),
-    ("byte-level BPE encoding", encode_texts),
+    ("byte-level BPE encoding and decoding", encode_texts),
 ]
 
 

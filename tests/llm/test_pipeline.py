@@ -14,7 +14,9 @@ def test_pipeline(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     tokens = freeze(corpus_pipeline.run(spark, folder))
-    assert tokens.columns == [*docs.columns, "n_tokens", "ids"]
+    assert tokens.columns == [*docs.columns, "n_tokens", "ids", "decoded_sha256"]
+    own = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    assert tokens.where(~F.col("decoded_sha256").eqNullSafe(own)).count() == 0
     texts = tokens.select("doc_id", ascii_lower(F.col("text")).alias("t")).distinct()
     assert texts.count() == texts.select("t").distinct().count() > 0
     poor = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 0")
@@ -30,3 +32,10 @@ def test_stages_keep_columns_and_bear_odd_rows(spark, data_root):
             assert after.columns == docs.columns
             docs = after
         assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == docs.count()
+
+
+def test_tokens_give_back_the_texts(spark):
+    docs = documents(spark, odd_texts())
+    got = corpus_pipeline.encode_texts(spark, docs, "")
+    own = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    assert got.where(F.col("decoded_sha256") == own).count() == docs.count()
