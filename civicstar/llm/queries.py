@@ -17,9 +17,12 @@ from civicstar.llm import (
     chat,
     embedding_dedup,
     exact_dedup,
+    filter_audit,
     mixing,
     quality,
     repeated_passages,
+    repeated_windows,
+    search,
     sharding,
     simhash,
     token_files,
@@ -116,3 +119,20 @@ def chat_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and component of every vector among those with its label."""
     return embedding_dedup.near_embeddings(read(spark, sf_dir, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each text filter removes in every order of the five, per source."""
+    return filter_audit.audit_filters(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search.rank_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def documents_without_copied_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeated_windows.remove_repeated_windows(read(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256"
+    )

@@ -64,6 +64,21 @@ def with_row_id(df: DataFrame) -> DataFrame:
     )
 
 
+#: Groups with more rows are joined by broadcast.  There is at most one for that many rows.
+LARGE_GROUP = 1_000_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Inner join of `rows` with a stored table of their groups, which has one
+    row per key and the number of its rows in the column `size`.
+
+    No group, however large, sends all its rows to one task.
+    """
+    large = F.broadcast(groups.where(F.col(size) > LARGE_GROUP))
+    small = groups.where(F.col(size) <= LARGE_GROUP)
+    return rows.join(large, keys).unionByName(rows.join(large, keys, "left_anti").join(small, keys))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else.
 
