@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.functions.nulls import is_token
+from civicstar.functions.nulls import SOURCE_COLUMNS, is_token
 from civicstar.functions.numbers import lenient_decimal_comma
+from civicstar.operators.inference import column_types
 from civicstar.operators.quality import drop_sparse_columns, null_profile, pruning_audit
 from civicstar.operators.sets import union_by_name
-from civicstar.plans.common import BOOKS_FILE, LICENCIAS_FILE, LOCALES_FILE, TERRAZAS_FILE
+from civicstar.plans.common import BOOKS_FILE, LICENCIAS_FILE, LOCALES_FILE, NULL_TOKENS_SQL, TERRAZAS_FILE, raw_lines
+from civicstar.sources import schemas
 from civicstar.sources.readers import FAMILY_PREFIXES, read_extract
 
 MUNICIPAL_TABLES = ("terrazas", "locales", "licencias")
@@ -52,6 +54,27 @@ SELECT source_file, count(*) AS lines,
 FROM flagged GROUP BY source_file
 """
 
+def _column_types_sql(table: str) -> str:
+    parts = []
+    for name in schemas.RAW_TABLES[table].fieldNames():
+        if name not in SOURCE_COLUMNS:
+            text = f"CASE WHEN CAST({name} AS VARCHAR) NOT IN {NULL_TOKENS_SQL} THEN CAST({name} AS VARCHAR) END"
+            parts.append(f"SELECT source_file, '{name}' AS \"column\", {text} AS v FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+# Type and number of values of every column in every municipal file.
+DELIVERED_COLUMN_TYPES_SQL = f"""
+SELECT source_file, "column", count(v) AS non_null,
+       CASE WHEN count(v) = 0 THEN 'double'
+            WHEN bool_and(regexp_full_match(v, '\\s*[+-]?\\d+\\s*') AND TRY_CAST(trim(v) AS BIGINT) IS NOT NULL)
+                 FILTER (v IS NOT NULL) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(v, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')) THEN 'double'
+            ELSE 'string' END AS type
+FROM ({" UNION ALL ".join(_column_types_sql(t) for t in ("terrazas", "terrazas_202204", "locales", "licencias"))})
+GROUP BY source_file, "column"
+"""
+
 # Files of each source family (case-sensitive name prefix) with line counts.
 SOURCE_FAMILY_SELECT_SQL = """
 WITH files AS (
@@ -151,3 +174,10 @@ def tables_without_sparse_columns(spark: SparkSession, source_dir: str) -> DataF
         drop_sparse_columns(read_extract(spark, source_dir, table), tokens=table != "books")
         for table in ("terrazas", "locales", "licencias", "books")
     ])
+
+
+def delivered_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type and number of values of each column of each delivered municipal
+    file, by its text: shows columns that change type from one file to the next."""
+    tables = ("terrazas", "terrazas_202204", "locales", "licencias")
+    return reduce(DataFrame.unionByName, [column_types(raw_lines(spark, source_dir, t)) for t in tables])

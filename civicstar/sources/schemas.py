@@ -113,6 +113,7 @@ FACT_LICENCIAS_TERRAZAS = _flat(
 
 RAW_TABLES = {
     "terrazas": TERRAZAS,
+    "terrazas_202204": TERRAZAS,
     "locales": LOCALES,
     "licencias": LICENCIAS,
     "books": BOOKS,

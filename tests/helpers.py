@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("terrazas", "locales", "licencias", "books", "stored_dim_fecha", "stored_dim_licencia")
+TABLES = ("terrazas", "terrazas_202204", "locales", "licencias", "books", "stored_dim_fecha", "stored_dim_licencia")
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
