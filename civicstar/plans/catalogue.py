@@ -12,7 +12,9 @@ from civicstar.operators.numbering import sequential_ids
 from civicstar.operators.quality import drop_sparse_columns
 from civicstar.plans.common import BOOKS_FILE, log_normalised, raw_lines
 from civicstar.session import work_path
+from civicstar.sources import schemas
 from civicstar.sources.delimited import export_and_read_back
+from civicstar.sources.readers import read_json_lines
 
 PROVENANCE_ORDER = ("source_file", "source_line")
 
@@ -63,6 +65,15 @@ def catalogue_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_catalogue(raw_lines(spark, source_dir, "books", tokens=False))
 
 
+def clean_delivered_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned catalogue from JSON Lines files, in file order.
+
+    Ids may be numbers, objects or text from record to record, and fields may
+    be missing; no record is lost.
+    """
+    return clean_catalogue(read_json_lines(spark, path, schemas.BOOKS))
+
+
 def catalogue_sequential_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each catalogue line with its 1..N position in delivery order."""
     lines = raw_lines(spark, source_dir, "books", tokens=False).select(*PROVENANCE_ORDER)

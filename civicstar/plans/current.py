@@ -3,9 +3,9 @@
 Each key of the table holds the row of the newest file that has the key: its
 first line there.  Files are as old as the yyyymm at the end of their names.
 All waiting files are merged in one pass, and the order in which files arrive
-does not matter, so applying any file again changes nothing.  Parquet has no
-in-place MERGE; each merge writes the next version of the table (see
-:class:`civicstar.sources.warehouse.VersionedTable`).
+does not matter, so applying any file again changes nothing.  A merge rewrites
+only the parts of the table that hold keys of the new lines (see
+:class:`civicstar.sources.warehouse.KeyedTable`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicstar.plans.common import LICENCE_KEY, raw_lines
 from civicstar.plans.licences import type_licences
 from civicstar.session import work_path
-from civicstar.sources.warehouse import VersionedTable
+from civicstar.sources.warehouse import KeyedTable
 
 
 def newest_rows(lines: DataFrame, keys=LICENCE_KEY) -> DataFrame:
@@ -26,16 +26,18 @@ def newest_rows(lines: DataFrame, keys=LICENCE_KEY) -> DataFrame:
     return lines.withColumn("__rank", F.row_number().over(by_key)).where("__rank = 1").drop("__rank")
 
 
-def apply_lines(table: VersionedTable, lines: DataFrame, keys=LICENCE_KEY) -> int:
-    """Merge typed lines of any number of files into ``table``; returns the new version."""
-    current = table.read(lines.schema)
-    merged = lines if current is None else current.select(*lines.columns).union(lines)
-    return table.write_next(newest_rows(merged, keys))
+def current_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, LICENCE_KEY)
+
+
+def apply_lines(table: KeyedTable, lines: DataFrame) -> set[str]:
+    """Merge typed lines of any number of files into ``table``; returns the parts written."""
+    return table.merge(lines, lambda rows: newest_rows(rows, table.keys))
 
 
 def current_licences(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Apply every delivered file of ``lines`` to the table at ``root``."""
-    table = VersionedTable(spark, root)
+    table = current_table(spark, root)
     apply_lines(table, lines)
     return table.read(lines.schema)
 

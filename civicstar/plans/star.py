@@ -21,22 +21,24 @@ fact batch is overwritten, so the warehouse ends as after one clean run.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.functions.dates import date_parts
+from civicstar.functions.nulls import SOURCE_COLUMNS
 from civicstar.operators.dimensions import assign_ids, members, missing_members, new_members, resolve
 from civicstar.operators.joins import join_with_suffixes
+from civicstar.operators.quality import drop_sparse_columns
 from civicstar.plans.common import LICENCIAS_2022_FILE, LICENCIAS_FILE
 from civicstar.plans.integration import cleaned_sides
-from civicstar.plans.licences import LICENCE_MEMBER, kept_licences
-from civicstar.plans.terraces import terraces_normalised
+from civicstar.plans.licences import LICENCE_MEMBER, deduplicate_licences, kept_licences, type_licences
+from civicstar.plans.terraces import normalise_terraces, terraces_normalised
 from civicstar.session import freeze, frozen_until_done, work_path
 from civicstar.sources.readers import read_extract
-from civicstar.sources.warehouse import FACT_TABLE, Warehouse
+from civicstar.sources.warehouse import BATCH_COLUMN, FACT_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -223,6 +225,38 @@ def fact_rows(matched: Batch, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class BatchCheck:
+    """Joined rows of a batch, and how many of them lack a member of each dimension."""
+
+    joined_rows: int
+    no_fecha: int
+    no_ubicacion: int
+    no_licencia: int
+
+    @property
+    def clean(self) -> bool:
+        return not (self.no_fecha or self.no_ubicacion or self.no_licencia)
+
+
+def load_checked_fact(batch: Batch, warehouse: Warehouse, batch_id: str) -> BatchCheck:
+    """Load a batch's fact rows against the stored dimensions, which stay as they are.
+
+    The rows are staged and their unresolved members counted.  They are
+    published only if there are none; otherwise nothing is written.
+    """
+    with frozen_until_done(warehouse.spark):
+        dims = {t: warehouse.read(t) for t in ("Dim_Fecha", "Dim_Ubicacion", "Dim_Licencia")}
+        staged = freeze(fact_rows(freeze_matched(batch), dims))
+        missing = [F.count_if(F.col(c).isNull()) for c in ("id_fecha", "id_ubicacion", "id_licencia")]
+        check = BatchCheck(*staged.agg(F.count("*"), *missing).first())
+        if check.clean:
+            warehouse.replace_batch(staged, batch_id)
+        else:
+            log.warning("batch %s refused: %s", batch_id, check)
+    return check
+
+
 @dataclass
 class LoadResult:
     rows_loaded: dict[str, int]
@@ -283,6 +317,13 @@ def _load(matched: Batch, warehouse: Warehouse, batch_id: str, tables: tuple[str
 
 # --- inputs -----------------------------------------------------------------
 
+def batch_of_lines(terraces: DataFrame, licences: DataFrame) -> Batch:
+    """Raw terrace and licence lines, null tokens as NULL, cleaned for a load.
+    Numbers may come as text or as numbers."""
+    kept = deduplicate_licences(type_licences(drop_sparse_columns(licences, SOURCE_COLUMNS)))
+    return Batch(*cleaned_sides(normalise_terraces(terraces), kept))
+
+
 def integrated_batch(spark: SparkSession, source_dir: str, licence_file: str = LICENCIAS_FILE) -> Batch:
     """The April 2021 terraces and the kept licences of one delivered file."""
     kept, _ = kept_licences(spark, source_dir, licence_file)
@@ -295,6 +336,17 @@ def batch_of(file_name: str) -> str:
     return stem.rsplit("_", 1)[-1]
 
 
+def fact_with_members(warehouse: Warehouse) -> DataFrame:
+    """The fact rows with the values of their members in place of the three ids."""
+    fact = fact_of(warehouse)
+    for table in ("Dim_Ubicacion", "Dim_Licencia", "Dim_Fecha"):
+        spec = SPECS[table]
+        members = warehouse.read(table).select(spec.id_col, *spec.keys)
+        rest = [c for c in fact.columns if c != spec.id_col]
+        fact = fact.join(members, spec.id_col, "left").select(*spec.keys, *rest)
+    return fact
+
+
 def fact_of(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FACT_TABLE).select(*FACT_COLUMNS)
 
@@ -392,6 +444,23 @@ def star_area_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     return area_by_district(fact_of(warehouse), warehouse.read("Dim_Ubicacion"))
 
 
+def checked_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the licences of April 2021, then those of April 2022, against the
+    dimensions of April 2021.  One row per batch: its joined rows, those without
+    a date, location or licence member, and its rows in the fact table."""
+    warehouse = Warehouse(spark, work_path(spark, "warehouse"))
+    first = integrated_batch(spark, source_dir)
+    load_star(first, warehouse, batch_of(LICENCIAS_FILE), tables=("Dim_Fecha", "Dim_Licencia", "Dim_Ubicacion"))
+    later = integrated_batch(spark, source_dir, LICENCIAS_2022_FILE)
+    batches = {batch_of(LICENCIAS_FILE): first, batch_of(LICENCIAS_2022_FILE): later}
+    checks = [(name, *astuple(load_checked_fact(batch, warehouse, name))) for name, batch in batches.items()]
+    report = spark.createDataFrame(
+        checks, "batch string, joined_rows bigint, no_fecha bigint, no_ubicacion bigint, no_licencia bigint"
+    )
+    stored = warehouse.read(FACT_TABLE).groupBy(F.col(BATCH_COLUMN).alias("batch")).agg(F.count("*").alias("loaded_rows"))
+    return report.join(stored, "batch", "left").fillna(0, ["loaded_rows"])
+
+
 def seed_stored_dimensions(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
     """Put the dimensions left by an earlier load into ``warehouse``."""
     warehouse.seed("Dim_Fecha", read_extract(spark, source_dir, "stored_dim_fecha"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
-def _write_options(sep: str) -> dict[str, str]:
+def _write_options(sep: str, encoding: str) -> dict[str, str]:
     return {
         "header": "true",
         "sep": sep,
@@ -20,21 +20,22 @@ def _write_options(sep: str) -> dict[str, str]:
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": "",
         "dateFormat": "yyyy-MM-dd",
-        "encoding": "UTF-8",
+        "encoding": encoding,
     }
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8") -> None:
     """Write ``df`` as a folder of header-first delimited text files.
 
     Fields holding the separator, a quote or a line break are quoted and inner
     quotes doubled; NULL is an empty field; dates are yyyy-MM-dd and doubles
     keep their shortest exact form.  Nested columns must be stringified first.
+    Characters that ``encoding`` lacks become '?'.
     """
     for f in df.schema.fields:
         if isinstance(f.dataType, (ArrayType, MapType, StructType)):
             raise ValueError(f"column {f.name} is nested; stringify it before a delimited export")
-    df.write.mode("errorifexists").options(**_write_options(sep)).csv(path)
+    df.write.mode("errorifexists").options(**_write_options(sep, encoding)).csv(path)
 
 
 def read_delimited_export(spark: SparkSession, path: str, schema: StructType,

@@ -10,6 +10,8 @@ until the job commits.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,38 +41,47 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-class VersionedTable:
-    """A table rewritten as numbered versions ``v=<n>`` under ``root``.
+class KeyedTable:
+    """A table under ``root``, split by a hash of its keys.
 
-    Each rewrite goes to the next version folder; a version counts once Spark
-    committed it (its ``_SUCCESS`` marker exists), so readers never see a
-    half-written version and a failed rewrite leaves the previous one current.
+    A merge rewrites only the parts that its rows fall into, as the next version
+    ``v=<n>``.  Each part is read from the newest version that has it.  A
+    version counts once Spark committed it (its ``_SUCCESS`` marker exists), so
+    readers never see a half-written merge and a failed one leaves the table as
+    it was.  ``parts`` must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], parts: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        found = []
-        for name in list_folders(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    found.append(int(name[2:]))
-        return sorted(found)
-
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
-        done = self.versions()
-        if not done:
-            return None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.root}/v={done[-1]:06d}")
-
-    def write_next(self, df: DataFrame) -> int:
-        done = self.versions()
-        n = (done[-1] + 1) if done else 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={n:06d}")
-        return n
+        self.keys = list(keys)
+        self.parts = parts
+
+    def versions(self) -> list[str]:
+        """Folders of the committed versions, oldest first."""
+        names = sorted(n for n in list_folders(self.spark, self.root) if n.startswith("v="))
+        return [f"{self.root}/{n}" for n in names if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
+
+    def folders(self) -> dict[str, str]:
+        """Name of each part that has rows, and the folder that holds it now."""
+        return {part: f"{version}/{part}" for version in self.versions() for part in list_folders(self.spark, version)}
+
+    def read(self, schema: StructType) -> DataFrame:
+        found = list(self.folders().values())
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+
+    def merge(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Bring ``rows`` together with the stored rows of their parts and store
+        what ``choose`` keeps of both; returns the names of the parts written."""
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).alias("part")
+        touched = {f"part={r['part']}" for r in rows.select(part).distinct().collect()}
+        stored = [folder for name, folder in self.folders().items() if name in touched]
+        both = rows.union(self.spark.read.schema(rows.schema).parquet(*stored)) if stored else rows
+        number = len(list_folders(self.spark, self.root)) + 1
+        # Large parts are written by several tasks, small ones share one.
+        kept = choose(both).select("*", part).hint("rebalance", "part")
+        kept.write.mode("errorifexists").partitionBy("part").parquet(f"{self.root}/v={number:06d}")
+        return touched
 
 
 class Warehouse:

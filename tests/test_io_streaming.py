@@ -73,11 +73,26 @@ def test_current_licences_merge_and_reapply(spark, scratch):
     result = current.current_licences(spark, lines, f"{scratch}/cur")
     got = {(r["id_local"], r["ref_licencia"]): (r["source_file"], r["source_line"]) for r in result.collect()}
     assert got == {(1, "A"): ("L_202204.csv", 1), (2, "B"): ("L_202104.csv", 3), (3, "C"): ("L_202204.csv", 2)}
-    table = current.VersionedTable(spark, f"{scratch}/cur")
-    before = sorted(map(tuple, table.read().collect()), key=str)
+    table = current.current_table(spark, f"{scratch}/cur")
+    rows = lambda: sorted(map(tuple, table.read(lines.schema).collect()), key=str)
+    before = rows()
     for name in ("L_202204.csv", "L_202104.csv"):
         current.apply_lines(table, lines.where(F.col("source_file") == name))
-        assert sorted(map(tuple, table.read().collect()), key=str) == before
+        assert rows() == before
+
+
+def test_a_small_file_rewrites_a_small_share(spark, scratch):
+    early = [licence(i, "A", "BAR", "01/02/2020", i, file="L_202104.csv") for i in range(500)]
+    late = [licence(i, "A", "BAR", "03/03/2021", i, file="L_202204.csv") for i in (7, 8, 1000)]
+    table = current.current_table(spark, f"{scratch}/cur")
+    assert table.read(schemas.LICENCIAS).count() == 0
+    assert len(current.apply_lines(table, _typed_licences(spark, early))) == len(table.folders()) > 50
+    untouched = set(table.folders().values())
+    lines = _typed_licences(spark, late)
+    written = current.apply_lines(table, lines)
+    assert len(written) <= 3 and len(untouched - set(table.folders().values())) <= 3
+    got = {r["id_local"]: r["source_file"][2:8] for r in table.read(lines.schema).collect()}
+    assert got == {i: "202204" if i in (7, 8, 1000) else "202104" for i in (*range(500), 1000)}
 
 
 def _write_landing(spark, folder, name, rows, schema):

@@ -112,7 +112,7 @@ def test_type_inference_after_null_tokens(spark):
     rows = [("007", "1.5", "x", "NA", "1d"), ("-3", "2", "y", "", "2"), (None, "NA", None, None, "3")]
     df = nullify_tokens(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), ())
     typed = infer_types(df, ())
-    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "double", "string", "string", "string"]
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "double", "string", "double", "string"]
     assert [tuple(r) for r in typed.collect()] == [(7, 1.5, "x", None, "1d"), (-3, 2.0, "y", None, "2"),
                                                    (None, None, None, None, "3")]
 

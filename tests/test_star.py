@@ -215,3 +215,19 @@ def test_full_run_loads_nothing_when_a_job_fails(spark, scratch):
     with pytest.raises(Exception, match="unparseable date"):
         run_batch(spark, src, wh).collect()
     assert not any(wh.exists(t) for t in star.LOAD_ORDER)
+
+
+def test_one_unresolved_row_keeps_its_batch_out(spark, scratch):
+    old, new = "Licencias_Locales_202104.csv", "Licencias_Locales_202204.csv"
+    terraces_ = [terrace(1, 10, "SOL", "10,5", 1), terrace(2, 10, "SOL", "4", 2)]
+    known = [licence(10, "A", "BAR", "01/02/2020", 1), licence(10, "B", "BAR", None, 2)]
+    same = [licence(10, "A", "BAR", "01/02/2020", 1, file=new)]
+    for name, later, counts in (
+        ("clean", same, ("202204", 2, 0, 0, 0, 2)),
+        ("date", [*same, licence(10, "B", "BAR", "09/09/2021", 2, file=new)], ("202204", 4, 2, 0, 0, 0)),
+        ("licence", [*same, licence(10, "C", "BAR", None, 2, file=new)], ("202204", 4, 0, 0, 2, 0)),
+        ("alone", [licence(11, "C", "BAR", "01/02/2020", 2, file=new)], ("202204", 0, 0, 0, 0, 0)),
+    ):
+        source = write_tables(spark, f"{scratch}/{name}", terrazas=terraces_, licencias=known + later)
+        got = sorted(map(tuple, star.checked_fact_load(spark, source).collect()))
+        assert got == [(star.batch_of(old), 4, 0, 0, 0, 4), counts], name
