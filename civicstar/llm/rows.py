@@ -3,8 +3,11 @@ word counts and running totals that no single task has to compute."""
 
 from __future__ import annotations
 
+import json
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Lists of more files than this are left to Spark to join; fewer take some 200 MB at most.
+MOST_LISTED = 1_000_000
+
+
 def _parquet_files(df: DataFrame) -> list[str] | None:
     """The files of a frame that only selects from Parquet files; None for others."""
     plan = df._jdf.queryExecution().analyzed()
@@ -26,7 +33,9 @@ def _parquet_files(df: DataFrame) -> list[str] | None:
         plan = plan.child()
     if plan.nodeName() != "LogicalRelation" or not plan.toString().endswith("] parquet\n"):
         return None
-    files = sorted(plan.relation().location().inputFiles())
+    # One call brings all names over; reading the array takes a call for each.
+    mapper = df.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    files = sorted(json.loads(mapper.writeValueAsString(plan.relation().location().inputFiles())))
     # A file that is read twice gives two rows for each place in it.
     return files if len(set(files)) == len(files) else None
 
@@ -49,14 +58,17 @@ def with_row_id(df: DataFrame) -> DataFrame:
     df = stored(df)
     # The two sources of paths write an empty host differently.
     path = lambda column: F.replace(column, F.lit(":///"), F.lit(":/"))
-    listed = F.lit(_parquet_files(df)).cast("array<string>")
-    files = df.sparkSession.range(1).select(F.posexplode(listed).alias("__file", "__listed"))
+    listed = _parquet_files(df)
+    names = pa.table({"__file": np.arange(len(listed)), "__listed": pa.array(listed, pa.string())})
+    files = df.sparkSession.createDataFrame(names)
+    if len(listed) <= MOST_LISTED:
+        files = F.broadcast(files)
     place = df.metadataColumn("_metadata")
     placed = df.withColumns({"__path": path(place["file_path"]), "__index": place["row_index"]})
     missing = F.raise_error(F.concat(F.lit("File not listed: "), "__path")).cast("long")
-    row = F.shiftleft(F.col("__file").cast("long"), 40) + F.col("__index")
+    row = F.shiftleft("__file", 40) + F.col("__index")
     return (
-        placed.join(F.broadcast(files), F.col("__path") == path(F.col("__listed")), "left")
+        placed.join(files, F.col("__path") == path(F.col("__listed")), "left")
         # The last value is never reached.  It makes the column non-nullable: joins then
         # need no null filters, which would keep Spark from sharing shuffles between them.
         .withColumn(ROW, F.coalesce(row, missing, F.lit(-1)))
