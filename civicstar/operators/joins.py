@@ -7,7 +7,9 @@ of each key are counted on the large side, combined map-side, and a key with
 more than ``rows_per_split`` of them is spread over as many salt values as it
 takes (by a hash of the row, so a retried task assigns the same salts).  The
 other side's rows of that key are repeated once per salt.  Other keys use salt
-0.  The plan is the same for every size of input.
+0.  At most one key per ``rows_per_split`` rows can be hot, so these keys are
+broadcast, and neither side is shuffled to look for them.  The plan is the same
+for every size of input.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_
 def _tag(df: DataFrame, hot: DataFrame, keys: Sequence[str], replicate: bool) -> DataFrame:
     renamed = hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys], _SPLITS)
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"__hot_{k}"]) for k in keys])
-    tagged = df.join(renamed, cond, "left").drop(*[f"__hot_{k}" for k in keys])
+    tagged = df.join(F.broadcast(renamed), cond, "left").drop(*[f"__hot_{k}" for k in keys])
     splits = F.col(_SPLITS)
     zero = F.lit(0).cast("long")
     if replicate:

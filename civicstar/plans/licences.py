@@ -183,7 +183,7 @@ def licences_deduplicated(spark: SparkSession, source_dir: str, report: bool = T
         lines = raw_lines(spark, source_dir, "licencias", LICENCIAS_FILE).select("source_file", *LICENCE_KEY)
         audit = duplicate_audit(lines, LICENCE_KEY).first()
         if audit is not None:
-            log.info("licence duplicates removed from %s: %d of %d lines",
+            log.warning("licence duplicates removed from %s: %d of %d lines",
                      LICENCIAS_FILE, audit["removed"], audit["lines"])
     return kept_licences(spark, source_dir)[0]
 

@@ -9,6 +9,7 @@ meaning after the scan is split across tasks.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,11 @@ FAMILY_PREFIXES = ("Licencias_Locales", "Terrazas", "Locales", "books")
 FILES_PER_BATCH = 1000
 
 
+# Files whose first lines are read at the same time.  Only these lines are read
+# outside tasks; they take as long as opening the files.
+HEADERS_AT_ONCE = 32
+
+
 def table_glob(source_dir: str, name: str) -> str:
     """Path pattern of an extract for a stream.
 
@@ -102,9 +108,10 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     listed = spark.read.schema(StructType(list(fields.values()))).options(**options).csv(path)
     jvm = spark.sparkContext._jvm
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for uri in listed.inputFiles():
-        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
-        layouts.setdefault(_header(spark, file, sep, enc), []).append(file)
+    files = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString() for uri in listed.inputFiles()]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, names in zip(files, pool.map(lambda f: _header(spark, f, sep, enc), files), strict=True):
+            layouts.setdefault(names, []).append(file)
     layouts.pop((), None)
     parts = []
     for names, files in layouts.items():
