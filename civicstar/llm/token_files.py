@@ -17,10 +17,11 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -32,16 +33,18 @@ CHUNK_IDS = 1 << 18
 PLANES = 4
 #: Words whose ids a worker remembers; beyond that it starts afresh.
 _REMEMBERED = 700_000
+#: Marks that are tokens of their own behind a word of letters.  An apostrophe is not one.
+_MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Bytes of text whose new words are tokenized together.
-_TOGETHER = 1 << 20
+_TOGETHER = 8 << 20
 
 
 class WordTokenizer:
     """A tokenizer that drops white space, run once for each distinct word.
 
     Such a tokenizer never joins what white space parts, so the ids of a text
-    are those of its words.  A comma or full stop after a letter is a token of
-    its own, and case is ignored, so fewer spellings have to be tokenized.
+    are those of its words.  Marks after a word of letters are tokens of their
+    own, and case is ignored, so fewer spellings have to be tokenized.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -55,8 +58,12 @@ class WordTokenizer:
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         #: Ids of words seen before, as little-endian 32-bit integers.
         self.known: dict[bytes, bytes] = {}
+        sample = "Two words,  1.\nthree\tand FOUR!"
+        expected = self.tokenizer.encode(sample, add_special_tokens=False).ids
+        if np.frombuffer(self.encode(sample.encode()), "<u4").tolist() != expected:
+            raise ValueError("The tokenizer keeps white space or case; its ids can't be put together from words")
 
-    def _look_up(self, words: list[bytes]) -> None:
+    def _look_up(self, words: Iterable[bytes]) -> None:
         """Tokenize new words: those of letters together, as one text whose
         tokens tell where words end, all others one by one."""
         letters, others = [], []
@@ -81,33 +88,51 @@ class WordTokenizer:
     def learn(self, words: set[bytes]) -> None:
         """Make sure that the ids of all `words` are known."""
         known = self.known
-        if len(known) > _REMEMBERED:
-            known.clear()
-        stems = {}
-        for word in words.difference(known):
-            end = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else b""
-            stem = word[:-1] if end else word
-            stems[word] = (stem.lower() if stem.isalpha() else stem), end
-        self._look_up([w for w in {part for pair in stems.values() for part in pair if part} if w not in known])
-        for word, (stem, end) in stems.items():
-            known[word] = known[stem] + known[end] if end else known[stem]
+        parts, new = [], set()
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if stem.isalpha() or (stem and not stem.isascii() and stem.decode().isalpha()):
+                lower = stem.lower()
+                if lower != word:
+                    tail = word[len(stem) :]
+                    parts.append((word, lower, tail))
+                    if tail and tail not in known:
+                        new.add(tail)
+                if lower not in known:
+                    new.add(lower)
+            else:
+                new.add(word)
+        self._look_up(new)
+        for word, stem, tail in parts:
+            known[word] = known[stem] + known[tail] if tail else known[stem]
 
     def encode_all(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers.  New words of
         several texts are tokenized together."""
-        split, size = [], 0
+        some, size = [], 0
         for text in texts:
-            split.append(text.split())
+            some.append(text)
             size += len(text)
             if size >= _TOGETHER:
-                yield from self._ids(split)
-                split, size = [], 0
-        yield from self._ids(split)
-
-    def _ids(self, split: list[list[bytes]]) -> Iterator[bytes]:
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+                yield from self._ids(some)
+                some, size = [], 0
+        yield from self._ids(some)
+
+    def _ids(self, texts: list[bytes]) -> Iterator[bytes]:
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        # Arrow splits the texts and numbers their distinct words; only those are looked up here.
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        self.learn({word for word in distinct if word not in self.known})
+        ids = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(numbered.indices)
+        _, starts, data = ids.buffers()
+        if data is None:
+            yield from (b"" for _ in texts)
+            return
+        ends = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
+        yield from (data[a:b].to_pybytes() for a, b in pairwise(ends))
 
     def encode(self, text: bytes) -> bytes:
         return next(self.encode_all([text]))
@@ -138,7 +163,8 @@ def write_token_file(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, text: str = "text", doc_id: str = "doc_id"
 ) -> None:
     """Encode every text, append `end_id` to it, and write all ids to `path`
-    in ascending order of `doc_id`, null first.
+    in ascending order of `doc_id`, null first.  Ids are text or whole numbers;
+    other numbers lose their fraction.
 
     Null texts hold the end id only.  `tokenizer_path` is a definition for the
     tokenizers library that drops white space and ignores case; it is read
