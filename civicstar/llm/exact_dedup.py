@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from civicstar.llm.rows import ROW, ascii_lower, stored, with_row_id
 from civicstar.session import freeze
 
-BLOCK_BYTES = 65536
+#: Most texts have several blocks of this size.
+BLOCK_BYTES = 1024
 
 
 def _blocks(texts: DataFrame, size: int, digest: Callable[[Column], Column]) -> DataFrame:
