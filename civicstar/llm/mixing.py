@@ -1,10 +1,11 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Each source is a queue of its shuffled documents, repeated when it runs out.
-A document's virtual finish time is the number of words its queue has sent by
-then, divided by the source's target.  Served in the order of these times, the
-queues reach their targets together at time 1, when the total budget is spent;
-there the mixture is cut.
+A document's virtual time is the number of words its queue has sent by then,
+divided by the source's target.  All documents are sorted by it, over all
+sources, and the mixture is cut where the total budget is spent.  The queues have
+then reached their targets together.  A document is timed when half of it is
+sent, so that a queue misses its target by half a document rather than a whole one.
 """
 
 from __future__ import annotations
@@ -49,6 +50,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], repeats: int) ->
     )
 
 
+def _within_budget(turns: DataFrame, budget: float) -> DataFrame:
+    """The `turns` that are served, by `time`, before `budget` words are sent.
+
+    Partitions are ranges of time.  Their sums show which one the cut falls
+    into; only that one's turns are added up one by one.
+    """
+    order = ("time", ROW, "turn")
+    ranged = turns.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    ranged = freeze(ranged.select(*order, "size", "part"))
+    sums = ranged.groupBy("part").agg(F.sum("size").alias("words"))
+    ends = sums.withColumn("end", F.sum("words").over(Window.orderBy("part")))  # a row per partition
+    ranged = ranged.join(F.broadcast(ends), "part")
+    start = F.col("end") - F.col("words")
+    sent = start + F.sum("size").over(Window.partitionBy("part").orderBy(*order)) - F.col("size") / 2
+    border = ranged.where((F.col("end") > budget) & (start <= budget)).withColumn("sent", sent)
+    return ranged.where(F.col("end") <= budget).select(ROW).union(border.where(F.col("sent") <= budget).select(ROW))
+
+
 def plan_mixture(
     docs: DataFrame,
     text: str = "text",
@@ -61,8 +80,7 @@ def plan_mixture(
     `target`, `first_finish` (virtual time of its first turn), `round_time`
     (virtual time of one round of its source) and `copies` the mixture takes.
 
-    A copy is taken if at least half of it is sent by time 1, so a source
-    misses its target by half a document at most.  Texts without words are
+    The budget is the sum of all targets.  Texts without words are
     taken once if their place in the queue is reached.  Reruns over the same
     table give the same mixture.
     """
@@ -80,12 +98,16 @@ def plan_mixture(
         source_targets(sizes, weights, repeats).withColumn("queue", F.monotonically_increasing_id())
     ).withColumnRenamed("source", "of")
     queued = rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
-    timed = running_total(queued, "queue", "__order", "size", "sent").where("target is not null")
-    middle = F.col("sent") + F.col("size") / 2
-    copies = sum(
-        (middle + k * F.col("source_size") <= F.col("target")).cast("int") for k in range(repeats)
-    )
-    return timed.select(
+    timed = freeze(running_total(queued, "queue", "__order", "size", "sent").where("target is not null"))
+    # One turn more than the target needs, as the cut may fall a little later.
+    rounds = F.least(F.ceil(F.try_divide("target", "source_size")) + 1, F.lit(repeats))
+    rounds = F.when(F.col("size") > 0, rounds).otherwise(1).cast("int")
+    turns = timed.select("*", F.explode(F.sequence(F.lit(0), rounds - 1)).alias("turn"))
+    middle = F.col("sent") + F.col("turn") * F.col("source_size") + F.col("size") / 2
+    turns = turns.withColumn("time", F.coalesce(F.try_divide(middle, F.col("target")), F.lit(0.0)))
+    budget = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    copies = _within_budget(turns, budget).groupBy(ROW).agg(F.count("*").cast("int").alias("copies"))
+    return timed.join(copies, ROW, "left").select(
         ROW,
         "doc_id",
         "size",
@@ -93,7 +115,7 @@ def plan_mixture(
         "target",
         F.try_divide(F.col("sent") + F.col("size"), F.col("target")).alias("first_finish"),
         F.try_divide(F.col("source_size"), F.col("target")).alias("round_time"),
-        F.when(F.col("size") > 0, copies).otherwise(F.least(copies, F.lit(1))).alias("copies"),
+        F.coalesce("copies", F.lit(0)).alias("copies"),
     )
 
 
