@@ -476,6 +476,16 @@ def star_repeat_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_of(warehouse)
 
 
+def location_repeat_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the April 2021 batch into a warehouse that holds locations already;
+    return all its locations, each with the number of fact rows that use it."""
+    warehouse = Warehouse(spark, work_path(spark, "warehouse"))
+    warehouse.seed("Dim_Ubicacion", read_extract(spark, source_dir, "stored_dim_ubicacion"))
+    load_star(integrated_batch(spark, source_dir), warehouse, batch_of(LICENCIAS_FILE))
+    uses = fact_of(warehouse).groupBy("id_ubicacion").agg(F.count("*").alias("fact_rows"))
+    return warehouse.read("Dim_Ubicacion").join(uses, "id_ubicacion", "left").fillna(0, ["fact_rows"])
+
+
 def star_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """A load stopped after its third dimension, then restarted to completion."""
     warehouse = Warehouse(spark, work_path(spark, "warehouse"))

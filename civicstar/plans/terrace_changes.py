@@ -36,14 +36,14 @@ FROM (
 """
 
 _NUMBER_SQL = "CASE WHEN regexp_full_match(replace({0}, ',', '.'), '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') THEN CAST(trim(replace({0}, ',', '.')) AS DOUBLE) END"
-_POSITION_SQL = f"{_NUMBER_SQL.format('coordenada_x_local')} AS x, {_NUMBER_SQL.format('coordenada_y_local')} AS y"
+POSITION_SQL = f"{_NUMBER_SQL.format('coordenada_x_local')} AS x, {_NUMBER_SQL.format('coordenada_y_local')} AS y"
 TERRACE_COORDINATE_OUTLIERS_SQL = f"""
 WITH terraces AS (
-  SELECT source_file, source_line, id_terraza, id_local, {_POSITION_SQL}, '{LOCALES_FILE}' AS census FROM terrazas
+  SELECT source_file, source_line, id_terraza, id_local, {POSITION_SQL}, '{LOCALES_FILE}' AS census FROM terrazas
   UNION ALL
-  SELECT source_file, source_line, id_terraza, id_local, {_POSITION_SQL}, '{LOCALES_2022_FILE}' FROM terrazas_202204
+  SELECT source_file, source_line, id_terraza, id_local, {POSITION_SQL}, '{LOCALES_2022_FILE}' FROM terrazas_202204
 ), places AS (
-  SELECT source_file AS census, id_local, {_POSITION_SQL}
+  SELECT source_file AS census, id_local, {POSITION_SQL}
   FROM (SELECT *, row_number() OVER (PARTITION BY source_file, id_local ORDER BY source_line) AS rn FROM locales) WHERE rn = 1
 ), measured AS (
   SELECT t.*, p.x AS census_x, p.y AS census_y, sqrt((t.x - p.x) ** 2 + (t.y - p.y) ** 2) AS distance,

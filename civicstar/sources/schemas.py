@@ -119,6 +119,7 @@ RAW_TABLES = {
     "books": BOOKS,
     "stored_dim_fecha": DIM_FECHA,
     "stored_dim_licencia": DIM_LICENCIA,
+    "stored_dim_ubicacion": DIM_UBICACION,
 }
 
 WAREHOUSE_TABLES = {

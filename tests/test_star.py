@@ -231,3 +231,20 @@ def test_one_unresolved_row_keeps_its_batch_out(spark, scratch):
         source = write_tables(spark, f"{scratch}/{name}", terrazas=terraces_, licencias=known + later)
         got = sorted(map(tuple, star.checked_fact_load(spark, source).collect()))
         assert got == [(star.batch_of(old), 4, 0, 0, 0, 4), counts], name
+
+
+def test_stored_locations_are_reused(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    stored = spark.read.parquet(f"{source}/stored_dim_ubicacion.parquet")
+    got = star.location_repeat_load(spark, source).cache()
+    kept = got.select(stored.columns)
+    assert stored.exceptAll(kept).count() == 0
+    assert got.agg(F.sum("fact_rows")).first()[0] == star.integrated_batch(spark, source).pairs().count()
+    highest = stored.agg(F.max("id_ubicacion")).first()[0]
+    added = got.where(F.col("id_ubicacion") > highest)
+    assert added.count() == got.count() - stored.count() == added.select("id_ubicacion").distinct().count()
+    values = [c for c in stored.columns if c != "id_ubicacion"]
+    assert added.select(values).intersect(stored.select(values)).count() == 0 and added.where("fact_rows = 0").count() == 0
+    # Only the lowest id of a location stored twice is used.
+    used = got.where("fact_rows > 0")
+    assert used.count() == used.select(values).distinct().count() > added.count()
