@@ -219,8 +219,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> Da
     return docs.select(*(f"`{f.name}`" for f in kept), F.col(text).alias("__text")).mapInArrow(run, schema)
 
 
-def decode_documents(tokens: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
-    """`tokens` with `decoded`, the bytes of the ids; null ids decode to nothing."""
+def decode_documents(tokens: DataFrame, ranks_path: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
+    """`tokens` with the bytes of the ids as `output`; null ids decode to nothing."""
     ranks = tokens.sparkSession.sparkContext.broadcast(_read(ranks_path))
 
     @F.pandas_udf("binary")
@@ -228,7 +228,7 @@ def decode_documents(tokens: DataFrame, ranks_path: str, ids: str = "ids") -> Da
         own = encoding(ranks.value)
         return column.map(lambda x: own.decode(x) if x is not None else b"")
 
-    return tokens.withColumn("decoded", decoded(F.col(ids)))
+    return tokens.withColumn(output, decoded(F.col(ids)))
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

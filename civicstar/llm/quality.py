@@ -183,12 +183,15 @@ def fit_quality(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [statistics(t.as_py() or b"") for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(found, pa.list_(pa.float64()))], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.float64()))], names)
 
-    names = ["quality", "x"]
+    names = ["doc_id", "quality", "x"]
     # At most `rows` ids and labels: small enough to send to every task.
-    sample = texts.join(F.broadcast(usable), "doc_id").select(F.col("quality").cast("int"), "text")
-    found = sample.mapInArrow(run, "quality int, x array<double>").limit(2 * rows).toArrow()
+    sample = texts.join(F.broadcast(usable), "doc_id").select("doc_id", F.col("quality").cast("int"), "text")
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    scored = sample.mapInArrow(run, f"doc_id {kind}, quality int, x array<double>")
+    # Of documents that repeat an id, the one with the lowest statistics counts.
+    found = scored.groupBy("doc_id").agg(F.min(F.struct("quality", "x")).alias("one")).select("one.*").toArrow()
     x = np.array(found.column("x").to_pylist(), float).reshape(-1, N_STATISTICS)
     y = found.column("quality").to_numpy().astype(float)
     order = np.lexsort([*x.T, y])  # the order of rows must not change sums

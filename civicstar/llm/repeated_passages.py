@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicstar.llm.rows import ROW, with_row_id
+from civicstar.llm.rows import LARGE_GROUP, ROW, with_row_id
 from civicstar.session import freeze
 
 LENGTH = 400
@@ -166,8 +166,9 @@ def single_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.count("*").alias("uses"), (F.min("content") < F.max("content")).alias("mixed"), *place
     )
     alone = F.col("uses") == 1
-    # At most 1000 blocks can each hold over a thousandth of the stretches.
-    common = F.col("uses") > found.count() // 1000 + 1
+    # At most 1000 blocks can each hold over a thousandth of the stretches, and one in
+    # a million stretches can hold over a million.
+    common = F.col("uses") > min(found.count() // 1000 + 1, LARGE_GROUP)
     blocks = freeze(
         blocks.where(alone | common | F.col("mixed")).select(
             F.when(~alone, F.col("block")).alias("block"),

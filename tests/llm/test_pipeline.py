@@ -35,7 +35,8 @@ def test_stages_keep_columns_and_bear_odd_rows(spark, data_root):
 
 
 def test_tokens_give_back_the_texts(spark):
-    docs = documents(spark, odd_texts())
+    docs = documents(spark, odd_texts()).withColumn("decoded", F.lit("own column"))
     got = corpus_pipeline.encode_texts(spark, docs, "")
+    assert got.where("decoded = 'own column'").count() == docs.count()
     own = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     assert got.where(F.col("decoded_sha256") == own).count() == docs.count()
