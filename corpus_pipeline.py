@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the tokens of every text, and `decoded_sha256` of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks, output="__decoded")
+    return decoded.withColumn("decoded_sha256", F.sha2("__decoded", 256)).drop("__decoded")
 
 
 STAGES = [
