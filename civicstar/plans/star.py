@@ -24,7 +24,7 @@ import logging
 from dataclasses import astuple, dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstar.functions.dates import date_parts
@@ -547,6 +547,39 @@ def warehouse_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read("Dim_Licencia")
 
 
+def merge_duplicate_members(source: Warehouse, target: Warehouse) -> DataFrame:
+    """Write the tables of ``source`` to the empty warehouse ``target`` with one id
+    per member, the lowest, and the fact rows pointing to it.
+
+    ``source`` stays as it is, so a repair that stops can be started again.
+    Returns, for every id that a dimension held, the id now standing for it and
+    the fact rows with it before and after.
+    """
+    fact = repointed = source.read(FACT_TABLE)
+    held = {}
+    for table in ("Dim_Fecha", "Dim_Licencia", "Dim_Ubicacion"):
+        spec = SPECS[table]
+        same = Window.partitionBy(*spec.keys)
+        held[table] = source.read(table).withColumn("kept_id", F.min(spec.id_col).over(same))
+        target.append(table, held[table].where(F.col(spec.id_col) == F.col("kept_id")))
+        surplus = held[table].where(F.col(spec.id_col) != F.col("kept_id")).select(spec.id_col, "kept_id")
+        repointed = repointed.join(surplus, spec.id_col, "left")
+        repointed = repointed.withColumn(spec.id_col, F.coalesce("kept_id", spec.id_col)).drop("kept_id")
+    repointed.select(*fact.columns).write.partitionBy(BATCH_COLUMN).parquet(target.path(FACT_TABLE))
+
+    def uses(rows: DataFrame, id_col: str, name: str) -> DataFrame:
+        return rows.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias(name))
+
+    reports = []
+    for table, ids in held.items():
+        id_col = SPECS[table].id_col
+        named = ids.select(F.lit(table).alias("dimension"), F.col(id_col).alias("id"), "kept_id")
+        before, after = uses(fact, id_col, "rows_before"), uses(target.read(FACT_TABLE), id_col, "rows_after")
+        reports.append(named.join(before, "id", "left").join(after, "id", "left"))
+    columns = ("dimension", "id", "kept_id", "rows_before", "rows_after")
+    return reduce(DataFrame.unionByName, reports).fillna(0, columns[3:]).select(*columns)
+
+
 def duplicate_members(stored_fecha: DataFrame, stored_licencia: DataFrame) -> DataFrame:
     """Natural members stored under more than one id, with their lowest id."""
     def dups(df: DataFrame, dimension: str, member, id_col: str) -> DataFrame:

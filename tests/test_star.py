@@ -248,3 +248,18 @@ def test_stored_locations_are_reused(spark, data_root):
     # Only the lowest id of a location stored twice is used.
     used = got.where("fact_rows > 0")
     assert used.count() == used.select(values).distinct().count() > added.count()
+
+
+def test_repeated_members_are_merged(spark, scratch):
+    source, target = Warehouse(spark, f"{scratch}/wh"), Warehouse(spark, f"{scratch}/repaired")
+    star.load_star(star.integrated_batch(spark, small_star(spark, f"{scratch}/src")), source, "202104")
+    dates = source.read("Dim_Fecha")
+    source.append("Dim_Fecha", dates.withColumn("id_fecha", F.col("id_fecha") + 100))
+    rows = source.read("Fact_Licencias_Terrazas").withColumn("id_fecha", F.col("id_fecha") + 100)
+    source.replace_batch(rows, "202204")
+    got = [tuple(r) for r in star.merge_duplicate_members(source, target).where("dimension = 'Dim_Fecha'").collect()]
+    assert len(got) == 4 and sum(r[4] for r in got) == 10
+    for _, number, kept, before, after in got:
+        assert kept == number % 100 and after == (2 * before if number < 100 else 0)
+    assert _table_rows(target, "Dim_Fecha") == sorted(map(tuple, dates.collect()), key=str)
+    assert {r[0] for r in target.read("Fact_Licencias_Terrazas").select("batch_id").collect()} == {"202104", "202204"}
