@@ -6,6 +6,11 @@ close to each other fall into the same cell or neighbouring ones, so each
 vector also looks into the cells next nearest to it.  Every pair that meets is
 checked by its cosine in double precision.
 
+Pairs are written out only for cells that are home to few vectors, so their
+number grows with the vectors.  The vectors of a crowded cell are compared in
+blocks, which return the number of links of each vector and just enough links
+to connect those that belong together.
+
 With the defaults, vectors of 64 dimensions with a cosine of exactly 0.98 miss
 each other about once in 20,000 pairs, closer ones less often.  The projection
 keeps more of shorter vectors, so their cells are made larger by as much.
@@ -31,6 +36,12 @@ PROBES = 16
 #: Length of a projected unit vector of 64 or more dimensions if nothing were
 #: lost; larger means smaller cells.
 SCALE = 8.0
+#: A cell that is home to more vectors than this is compared in blocks.
+CROWD = 100
+#: Vectors on each side of a block.
+BLOCK = 2000
+#: Columns that tell cells apart.
+CELL = ["space", "place", "cell"]
 
 
 def shortest_vectors() -> np.ndarray:
@@ -92,8 +103,8 @@ def _comparable(embedding: Column) -> Column:
     return embedding.isNotNull() & finite & F.exists(embedding, lambda v: v != 0)
 
 
-def _meeting_pairs(vectors: DataFrame, tables: int, probes: int, scale: float) -> DataFrame:
-    """Distinct pairs `a` < `b` of which one looks into the other's cell."""
+def _cells_of(vectors: DataFrame, tables: int, probes: int, scale: float) -> DataFrame:
+    """Each vector with its `home` cell and those it looks into, per table."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,14 +127,11 @@ def _meeting_pairs(vectors: DataFrame, tables: int, probes: int, scale: float) -
                     )
 
     schema = "space long, place int, cell long, home boolean, id long"
-    hashed = freeze(vectors.select("id", "space", "embedding").mapInArrow(run, schema))
-    homes = hashed.where("home").select("space", "place", "cell", F.col("id").alias("other"))
-    met = hashed.join(homes, ["space", "place", "cell"]).where("id != other")
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return vectors.select("id", "space", "embedding").mapInArrow(run, schema)
 
 
-def _with_cosine(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """The pairs whose cosine is `least` or more."""
+def _links_in_pairs(hashed: DataFrame, crowds: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Links `a` < `b` between vectors that meet, but in no crowded cell."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,9 +144,95 @@ def _with_cosine(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFram
                     near = pa.array(np.einsum("ij,ij->i", x, y) >= least)
                     yield part.select(["a", "b"]).filter(near)
 
-    left = vectors.select(F.col("id").alias("a"), F.col("embedding").alias("left"))
-    right = vectors.select(F.col("id").alias("b"), F.col("embedding").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    quiet = hashed.join(crowds, CELL, "left_anti")
+    homes = quiet.where("home").select(*CELL, F.col("id").alias("other"))
+    met = quiet.join(homes, CELL).where("id != other")
+    pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    left, right = (
+        vectors.select(F.col("id").alias(name), F.struct("embedding", "seen", "lived").alias(side))
+        for name, side in (("a", "left"), ("b", "right"))
+    )
+    crowded = F.arrays_overlap("left.seen", "right.lived") | F.arrays_overlap("left.lived", "right.seen")
+    apart = pairs.join(left, "a").join(right, "b").where(~crowded)
+    columns = ["a", "b", F.col("left.embedding").alias("left"), F.col("right.embedding").alias("right")]
+    return apart.select(*columns).mapInArrow(run, "a long, b long")
+
+
+def _meet_earlier(left: pa.Table, right: pa.Table, crowd: int) -> np.ndarray:
+    """Which rows of `left` and `right` also meet in a crowd of a lower number."""
+
+    def members(side: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        lists = side.column(column).combine_chunks()
+        rows = np.repeat(np.arange(len(side)), lists.value_lengths().to_numpy())
+        numbers = lists.flatten().to_numpy()
+        return rows[numbers < crowd], numbers[numbers < crowd]
+
+    met = np.zeros((len(left), len(right)), bool)
+    for a, b in (("seen", "lived"), ("lived", "seen")):
+        (rows, ours), (columns, theirs) = members(left, a), members(right, b)
+        shared = np.intersect1d(ours, theirs)
+        for start in range(0, len(shared), BLOCK):
+            some = shared[start : start + BLOCK]
+            x, y = np.zeros((len(left), len(some)), np.float32), np.zeros((len(right), len(some)), np.float32)
+            for flags, at, numbers in ((x, rows, ours), (y, columns, theirs)):
+                known = np.isin(numbers, some)
+                flags[at[known], np.searchsorted(some, numbers[known])] = 1
+            met |= x @ y.T > 0
+    return met
+
+
+def _connected(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a table of links, a row that it is connected to, or -1."""
+    of_row, of_column = np.full(near.shape[0], -1), np.full(near.shape[1], -1)
+    for first in np.flatnonzero(near.any(axis=1)):
+        rows = np.array([first]) if of_row[first] < 0 else np.array([], int)
+        while rows.size:
+            of_row[rows] = first
+            columns = np.flatnonzero(near[rows].any(axis=0) & (of_column < 0))
+            of_column[columns] = first
+            rows = np.flatnonzero(near[:, columns].any(axis=1) & (of_row < 0))
+    return of_row, of_column
+
+
+def _links_in_crowds(members: DataFrame, vectors: DataFrame, least: float, block: int) -> DataFrame:
+    """`others`, the vectors linked to `id` with their copies, and `head`, one it
+    is connected to.  Both are parts: an `id` has a row for each block.
+
+    A pair counts in the first crowd where it meets.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        native = rows.column("native").to_numpy()
+        left, right = rows.filter(pa.array(native)), rows.filter(pa.array(~native))
+        ids, others = left.column("id").to_numpy(), right.column("id").to_numpy()
+        parts = []
+        if len(ids) and len(others):
+            x, y = (unit_vectors(side.column("embedding").combine_chunks()) for side in (left, right))
+            # Two vectors at home here meet twice.
+            once = np.where(right.column("home").to_numpy(), ids[:, None] < others, ids[:, None] != others)
+            near = (x @ y.T >= least) & once
+            near &= ~_meet_earlier(left, right, rows.column("crowd")[0].as_py())
+            heads = _connected(near)
+            counts = near @ right.column("copies").to_numpy(), left.column("copies").to_numpy() @ near
+            parts = [(i[h >= 0], n[h >= 0], ids[h[h >= 0]]) for i, n, h in zip((ids, others), counts, heads)]
+        columns = [np.concatenate([np.array([], np.int64), *(part[i] for part in parts)]) for i in range(3)]
+        return pa.table(columns, names=["id", "others", "head"])
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row goes to one block of its own side, against every block of the other."""
+        number = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks"))
+        against = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1))
+        return side.withColumn(own, number).withColumn(other, against)
+
+    sized = members.withColumns({f"{c}_blocks": F.ceil(F.col(f"{c}s") / block) for c in ("native", "member")})
+    full = sized.join(vectors.select("id", "embedding", "copies", "seen", "lived"), "id")
+    natives = dealt(full.where("home"), "native", "member").withColumn("side", F.lit(True))
+    everyone = dealt(full, "member", "native").withColumn("side", F.lit(False))
+    columns = ["id", "home", "embedding", "copies", "seen", "lived", "crowd"]
+    blocks = natives.unionByName(everyone).select(
+        *columns, F.struct("native", "member").alias("block"), F.col("side").alias("native")
+    )
+    return blocks.groupBy("crowd", "block").applyInArrow(compare, "id long, others long, head long")
 
 
 def near_embeddings(
@@ -150,6 +244,8 @@ def near_embeddings(
     tables: int = TABLES,
     probes: int = PROBES,
     scale: float = SCALE,
+    crowd: int = CROWD,
+    block: int = BLOCK,
 ) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id` (the smallest id
     its links reach) and `kept`, true if that is its own.
@@ -176,16 +272,28 @@ def near_embeddings(
             "space", F.xxhash64("label", F.size("embedding"))
         )
     )
-    pairs = _meeting_pairs(vectors, tables, probes, scale)
-    labels = vectors.select("id", "label", F.size("embedding").alias("length"), "copies")
-    links = freeze(_with_cosine(pairs, vectors, least_cosine))
-    both = links.union(links.select("b", "a"))
+    hashed = freeze(_cells_of(vectors, tables, probes, scale))
+    sizes = hashed.groupBy(*CELL).agg(F.count_if("home").alias("natives"), F.count("*").alias("members"))
+    crowds = freeze(sizes.where(F.col("natives") > crowd).withColumn("crowd", F.monotonically_increasing_id()))
+    members = freeze(hashed.join(crowds, CELL).select("id", "home", "crowd", "natives", "members"))
+    places = members.groupBy("id").agg(
+        F.collect_list("crowd").alias("seen"), F.collect_list(F.when(F.col("home"), F.col("crowd"))).alias("lived")
+    )
+    none = F.array().cast("array<long>")
+    vectors = vectors.join(places, "id", "left").withColumns({c: F.coalesce(c, none) for c in ("seen", "lived")})
+    pairs = freeze(_links_in_pairs(hashed, crowds, vectors, least_cosine))
+    counted = freeze(_links_in_crowds(members, vectors, least_cosine, block))
+    copies = vectors.select(F.col("id").alias("b"), "copies")
     near = (
-        both.join(labels.select(F.col("id").alias("b"), "copies"), "b")
-        .groupBy(F.col("a").alias("id"))
-        .agg(F.sum("copies").alias("others"))
+        pairs.union(pairs.select("b", "a"))
+        .join(copies, "b")
+        .select(F.col("a").alias("id"), F.col("copies").alias("others"))
+        .union(counted.select("id", "others"))
+        .groupBy("id")
+        .agg(F.sum("others").alias("others"))
     )
-    roots = connected_components(links)
+    links = pairs.union(counted.where("id != head").select("id", "head")).distinct()
+    roots = connected_components(freeze(links))
     rooted = (
         vectors.join(near, "id", "left")
         .join(roots.withColumnRenamed("node", "id"), "id", "left")

@@ -118,10 +118,12 @@ def test_near_embeddings(spark):
     links = [(a, b) for a in unit for b in unit if a < b and label[a] == label[b] and unit[a] @ unit[b] >= 0.98]
     root = components([r[0] for r in rows], links)
     degree = Counter(n for link in links for n in link)
-    got = embedding_dedup.near_embeddings(table).collect()
-    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == sorted(
-        (i, degree[i], root[i], root[i] == i) for i, _, _ in rows
-    )
+    # Few vectors are a crowd in the later runs: most pairs, then all, are compared in blocks.
+    for limits in ({}, {"crowd": 3, "block": 4}, {"crowd": 0, "block": 50}):
+        got = embedding_dedup.near_embeddings(table, **limits).collect()
+        assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == sorted(
+            (i, degree[i], root[i], root[i] == i) for i, _, _ in rows
+        )
     assert embedding_dedup.near_embeddings(freeze(table.where("vec_id < 0"))).count() == 0
 
 
