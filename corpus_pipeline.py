@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept and returns a table
 of the same columns; the last adds the tokens and a checksum of the text that
 they decode to.  `run` stores the result of each stage in the shared work
-folder, so a lost executor costs one stage at most.
+folder, so a lost executor costs one stage at most, and then deletes what the
+stage stored on its way.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicstar.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from civicstar.llm.queries import read, tokenizer_file
-from civicstar.session import freeze
+from civicstar.session import frozen_until_done, work_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = freeze(stage(spark, docs, sf_dir))
+        path = work_path(spark, "corpus")
+        with frozen_until_done(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return STAGES[-1][1](spark, docs, sf_dir)
