@@ -6,14 +6,20 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from civicstar.llm.rows import ascii_lower
-from civicstar.session import freeze
+from civicstar.session import freeze, work_path
+from civicstar.sources.warehouse import list_folders
 from tests.llm.samples import documents, odd_texts
 
 
 def test_pipeline(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    tokens = freeze(corpus_pipeline.run(spark, folder))
+    shared = work_path(spark, "any").rsplit("/", 1)[0]
+    before = set(list_folders(spark, shared))
+    result = corpus_pipeline.run(spark, folder)
+    left = set(list_folders(spark, shared)) - before
+    assert len(left) == len(corpus_pipeline.STAGES) - 1 and all(name.startswith("corpus-") for name in left)
+    tokens = freeze(result)
     assert tokens.columns == [*docs.columns, "n_tokens", "ids", "decoded_sha256"]
     own = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     assert tokens.where(~F.col("decoded_sha256").eqNullSafe(own)).count() == 0
