@@ -5,7 +5,7 @@ from __future__ import annotations
 from civicstar.plans import star
 from civicstar.sources import schemas
 from civicstar.streaming.monthly_star import MonthlyStar, monthly_star_stream
-from tests.fixtures import licence, terrace
+from tests.fixtures import licence, terrace, write_tables
 
 IDS = ("id_fecha", "id_ubicacion", "id_licencia")
 
@@ -68,3 +68,8 @@ def test_a_streamed_month_equals_its_star_load(spark, data_root):
     streamed = got.where("batch = 202104").select(measures)
     loaded = star.licence_terrace_star_load(spark, source).select(measures)
     assert loaded.count() and loaded.exceptAll(streamed).isEmpty() and streamed.exceptAll(loaded).isEmpty()
+
+
+def test_empty_tables_give_an_empty_star(spark, scratch):
+    source = write_tables(spark, scratch, terrazas=[], terrazas_202204=[], licencias=[])
+    assert monthly_star_stream(spark, source).count() == 0
