@@ -91,6 +91,17 @@ def test_cuts_are_refined_where_hashes_crowd(spark):
     assert max(parts.values()) == fewest_bytes(sizes, 5) and max(parts) < 5
 
 
+def test_cuts_beside_one_text_with_very_many_copies(spark):
+    step = 2**64 // 4000
+    spread = [(-(2**63) + k * step + k, 10 + k % 7) for k in range(4000)] + [(1234567, 9000)]
+    rows = freeze(spark.createDataFrame(spread, "text_hash long, size long"))
+    cuts = sharding.find_cuts(rows, 8)
+    parts = Counter()
+    for h, size in spread:
+        parts[sum(h > c for c in cuts)] += size
+    assert max(parts.values()) == fewest_bytes([size for _, size in sorted(spread)], 8) and max(parts) < 8
+
+
 def test_written_shards_hold_every_document(spark):
     rows = odd_texts()
     path = work_path(spark, "shards")
