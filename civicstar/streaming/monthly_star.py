@@ -28,6 +28,19 @@ log = logging.getLogger(__name__)
 
 BATCH = "ingest_batch"
 MONTH = "month"
+#: Months that a task writes side by side; with more, it sorts the rest of its lines.
+MONTHS_AT_ONCE = 8
+
+
+def complete_months(terraces: DataFrame, licences: DataFrame) -> DataFrame:
+    """The months that both families have lines of.
+
+    Every task reduces its lines to their months first, so that no task has to
+    take in all lines of one month.
+    """
+    sides = [df.select(MONTH, F.lit(n).alias("side")) for n, df in enumerate((terraces, licences))]
+    found = sides[0].union(sides[1]).where(F.col(MONTH) != "").groupBy(MONTH)
+    return found.agg(F.min("side").alias("first"), F.max("side").alias("last")).where("first < last").select(MONTH)
 
 
 class MonthlyStar:
@@ -44,6 +57,9 @@ class MonthlyStar:
         month = F.regexp_extract("source_file", r"(\d{6})(\.[^.]*)?$", 1).alias(MONTH)
 
         def store(batch: DataFrame, batch_id: int) -> None:
+            # A file has one month, so a task can keep a writer open for each of its
+            # months instead of sorting its lines in memory.  The session is the stream's own.
+            batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", MONTHS_AT_ONCE)
             (
                 batch.select("*", month, F.lit(batch_id).alias(BATCH))
                 .write.mode("overwrite")
@@ -77,9 +93,8 @@ class MonthlyStar:
         for stream in [self._start_landing(path, family, schema) for family, (path, schema) in families.items()]:
             stream.awaitTermination()
         sides = [self._landed(family, schema) for family, (_, schema) in families.items()]
-        both = sides[0].select(MONTH).intersect(sides[1].select(MONTH)).where(F.col(MONTH) != "")
         loaded = []
-        for month in sorted(r[MONTH] for r in both.collect()):
+        for month in sorted(r[MONTH] for r in complete_months(*sides).collect()):
             done = f"{self.root}/loaded/{month}"
             if path_exists(self.spark, f"{done}/_SUCCESS"):
                 continue

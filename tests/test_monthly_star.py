@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from civicstar.plans import star
 from civicstar.sources import schemas
-from civicstar.streaming.monthly_star import MonthlyStar, monthly_star_stream
+from civicstar.streaming.monthly_star import MonthlyStar, complete_months, monthly_star_stream
 from tests.fixtures import licence, terrace, write_tables
 
 IDS = ("id_fecha", "id_ubicacion", "id_licencia")
@@ -73,3 +73,24 @@ def test_a_streamed_month_equals_its_star_load(spark, data_root):
 def test_empty_tables_give_an_empty_star(spark, scratch):
     source = write_tables(spark, scratch, terrazas=[], terrazas_202204=[], licencias=[])
     assert monthly_star_stream(spark, source).count() == 0
+
+
+def most_shuffled(plan):
+    """The most rows that one shuffle of an executed plan wrote."""
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return max([own, *(most_shuffled(children.apply(k)) for k in range(children.size()))])
+
+
+def test_lines_are_not_gathered_by_month(spark):
+    months = spark.range(10_000).selectExpr("if(id % 100 = 0, '', cast(202101 + id % 3 as string)) AS month")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = complete_months(months, months.where("month != '202102'"))
+        assert {r.month for r in found.collect()} == {"202101", "202103"}
+        # Each task sends a row per month and family at most.
+        assert most_shuffled(found._jdf.queryExecution().executedPlan()) <= 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
