@@ -60,6 +60,23 @@ def test_encoded_documents(spark):
     assert byte_bpe.encode_documents(docs.where("doc_id < 0"), RANKS).count() == 0
 
 
+def test_documents_are_encoded_in_small_lots(spark):
+    rows = [(i, None if i % 7 == 0 else f"made-up text {i} " * (i % 5)) for i in range(2 * byte_bpe._ROWS + 3)]
+    docs = freeze(documents(spark, rows).coalesce(1))
+    encoded = byte_bpe.encode_documents(docs, RANKS)
+    # Workers get each text once, as the column that stays.
+    assert "__text" not in encoded._jdf.queryExecution().toString()
+    # A null among the ids shifts none of its neighbours.
+    ids = F.when(F.col("doc_id") % 3 > 0, F.col("ids"))
+    got = byte_bpe.decode_documents(encoded.withColumn("ids", ids), RANKS).select("doc_id", "n_tokens", "decoded").collect()
+    want = {i: (t or "").encode() for i, t in rows}
+    assert len(got) == len(rows)
+    assert all(bytes(r.decoded) == (want[r.doc_id] if r.doc_id % 3 else b"") for r in got)
+    assert all((r.n_tokens > 0) == (want[r.doc_id] != b"") for r in got)
+    other = byte_bpe.encode_documents(docs.withColumn("ids", F.col("text")), RANKS, text="ids")
+    assert other.agg(F.sum("n_tokens")).first()[0] == sum(r.n_tokens for r in got)
+
+
 def test_word_tokenizer_matches_the_library():
     with open(WORDS, "rb") as file:
         own = token_files.WordTokenizer(file.read())
